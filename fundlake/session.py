@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app: str = "fundlake", shuffle_parti
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
