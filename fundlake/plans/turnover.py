@@ -57,10 +57,10 @@ def turnover_on(history: DataFrame, day: dt.date, window: int = 5) -> DataFrame:
 
 def turnover_for_date(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Traded value per fund for one date, from each fund's five latest bars."""
-    history = load_turnover_history(spark, root)
     if day is None:
-        day = history.agg(F.max("date")).first()[0]
-    return turnover_on(history, day)
+        from fundlake.plans.daily import default_run_date
+        day = default_run_date(spark, root)
+    return turnover_on(load_turnover_history(spark, root), day)
 
 
 def affected_months(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from fundlake.functions.columns import month_key
 from fundlake.schemas import PROGRESS, QUARANTINE, RUN_RESULTS, STORED_SCHEMAS
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 4
 PARTITION_COLUMNS = ("month", "bucket")
 
 
@@ -117,6 +117,20 @@ class TableStore:
         df.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def _existing_partitions(self, table: str, touched: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        """Touched partitions that already hold files (a metadata listing, no job)."""
+        jvm = self.spark.sparkContext._jvm
+        base, fs = _jvm_path(self.spark, self.path(table))
+        if not fs.exists(base):
+            return []
+        return [(m, b) for m, b in touched
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/month={m}/bucket={b}"))]
+
+    def _write_partitions(self, df: DataFrame, table: str) -> None:
+        (df.repartition(*PARTITION_COLUMNS)
+         .sortWithinPartitions("symbol", "date")
+         .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(self.path(table)))
+
     def upsert(self, batch: DataFrame, table: str, keys=("date", "symbol"),
                replace_keys: DataFrame | None = None) -> int:
         """Replace whole rows by key and insert new keys; returns the batch size.
@@ -130,28 +144,35 @@ class TableStore:
         staging = self._staging()
         try:
             staged = self._stage(self._with_partitions(batch.select(*public)), f"{staging}/batch")
-            count = staged.count()
             touched_src = staged.select(*PARTITION_COLUMNS)
             drop_keys = staged.select(*keys)
             if replace_keys is not None:
                 rk = self._stage(self._with_partitions(replace_keys.select(*keys)), f"{staging}/replace")
                 touched_src = touched_src.unionByName(rk.select(*PARTITION_COLUMNS))
                 drop_keys = drop_keys.unionByName(rk.select(*keys))
-            # Bounded by months x buckets, so it is safe to bring to the driver.
-            touched = [(r[0], r[1]) for r in touched_src.distinct().collect()]
+            # One row per (month, bucket): bounded by the calendar span times
+            # the bucket count, so it is safe to bring to the driver.
+            per_part = staged.groupBy(*PARTITION_COLUMNS).count().collect()
+            count = sum(r["count"] for r in per_part)
+            touched = {(r[0], r[1]) for r in per_part}
+            if replace_keys is not None:
+                touched |= {(r[0], r[1]) for r in touched_src.distinct().collect()}
+            touched = sorted(touched)
             if not touched:
                 return count
-            months = sorted({m for m, _ in touched})
-            buckets = sorted({b for _, b in touched})
+            existing = self._existing_partitions(table, touched)
+            if not existing:
+                # Only new partitions: nothing stored to merge with.
+                self._write_partitions(staged, table)
+                return count
+            months = sorted({m for m, _ in existing})
+            buckets = sorted({b for _, b in existing})
             old = self.read_physical(table).where(
                 F.col("month").isin(*months) & F.col("bucket").isin(*buckets))
             old = old.join(F.broadcast(touched_src.distinct()), list(PARTITION_COLUMNS), "left_semi")
             kept = old.join(drop_keys.distinct(), list(keys), "left_anti")
             merged = kept.unionByName(staged)
-            merged_staged = self._stage(merged, f"{staging}/merged")
-            (merged_staged.repartition(*PARTITION_COLUMNS)
-             .sortWithinPartitions("symbol", "date")
-             .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(self.path(table)))
+            self._write_partitions(self._stage(merged, f"{staging}/merged"), table)
             return count
         finally:
             remove_own_path(self.spark, staging)
