@@ -490,7 +490,7 @@ def category_premium_daily(spark: SparkSession, root: str) -> DataFrame:
     from fundlake.plans.reference import metadata_rows
     prem = D.premium_rate(spark, root)
     meta = metadata_rows(spark, root).select("symbol", "etf_type")
-    joined = prem.join(F.broadcast(meta), "symbol", "inner")
+    joined = prem.join(meta, "symbol", "inner")
     return joined.groupBy("date", "etf_type").agg(
         F.count(F.lit(1)).alias("fund_count"),
         F.avg("premium_rate").alias("avg_premium"),

@@ -99,14 +99,15 @@ def flatten_classification(spark: SparkSession, root: str) -> DataFrame:
 def fund_metadata(master: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """The fund dimension: universe funds of the master with their category.
 
-    The taxonomy is small (one row per classified fund) and joined by a left
-    lookup; funds missing from it are unclassified."""
+    The taxonomy is joined by a left lookup; it holds one row per classified
+    fund, so AQE broadcasts it when its measured size is small and falls back
+    to a sort-merge join otherwise. Funds missing from it are unclassified."""
     typed = security_master(master)
     code = bare_code(F.col("symbol"))
     exchange = F.lower(F.substring_index(F.col("symbol"), ".", -1))
     funds = typed.where(universe_filter(exchange, code))
     classes = classification(taxonomy)
-    joined = funds.join(F.broadcast(classes), "symbol", "left")
+    joined = funds.join(classes, "symbol", "left")
     return joined.select(
         "symbol",
         "name",

@@ -77,6 +77,21 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
+    def create_tables(self, names=tuple(STORED_SCHEMAS)) -> list[str]:
+        """Create the stored tables that are absent (empty, with their schema);
+        existing tables are left untouched. Returns the names created."""
+        created = []
+        for name in names:
+            if self.exists(name):
+                continue
+            empty = self.spark.createDataFrame([], self._stored_schema(name))
+            writer = empty.write.mode("overwrite")
+            if name != "etf_metadata":
+                writer = writer.partitionBy(*PARTITION_COLUMNS)
+            writer.parquet(self.path(name))
+            created.append(name)
+        return created
+
     # ------------------------------------------------------------ reads
     def _stored_schema(self, table: str) -> T.StructType:
         schema = STORED_SCHEMAS[table]

@@ -80,3 +80,24 @@ def test_plain_numbers(spark):
                       ("", None), ("--", None)):
         assert one(spark, C.text_to_double(F.col("v")), raw) == want
     assert one(spark, C.whole_volume(F.col("v")), "1200.900") == 1200
+
+
+def test_text_bars_and_headers(spark):
+    from fundlake.sources.text_bars import load_text_bars
+    from pyspark.sql import types as T
+    names = ["日期", "symbol", "开盘", "最高", "最低", "收盘", "成交量", "成交额", "preclose", "pctChg", "isST"]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    df = spark.createDataFrame([("2024-01-02", "510300", "3.5", "3.6", "3.4", "3.55", "1200.9", "0", "3.5",
+                                 "1.43", "1")], schema)
+    row = load_text_bars(df).first()
+    assert (row["open"], row["close"], row["volume"], row["pct_chg"], row["is_st"]) == (3.5, 3.55, 1200, 1.43, "1")
+
+
+def test_create_tables_leaves_existing(spark):
+    import tempfile
+    from fundlake.sinks.store import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="create-"))
+    assert sorted(store.create_tables()) == sorted(
+        ["etf_daily", "etf_nav", "index_daily", "adjust_factor", "etf_metadata", "etf_premium"])
+    assert store.create_tables() == []
+    assert store.read("etf_daily").count() == 0
