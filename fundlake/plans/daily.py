@@ -48,7 +48,7 @@ def _day_filter(col, day: dt.date | None, prev: dt.date | None = None):
 def previous_open_day(calendar: DataFrame, day: dt.date) -> dt.date | None:
     """The previous trading day of one date (a one-row lookup)."""
     row = cal.previous_trading_day(calendar).where(F.col("date") == F.lit(day)).first()
-    return row[0] if row else None
+    return row["prev_date"] if row else None
 
 
 # ---------------------------------------------------------------- fund bars
@@ -138,7 +138,7 @@ def default_run_date(spark: SparkSession, root: str) -> dt.date:
     latest = read_table(spark, root, "quote_bars").agg(F.max(trade_date(F.col("date")))).first()[0]
     calendar = read_table(spark, root, "trade_calendar")
     row = cal.latest_trading_day(calendar).where(F.col("date") == F.lit(latest)).first()
-    return row[0] if row else latest
+    return row["trade_date"] if row else latest
 
 
 def daily_etf_bars(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
