@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import (
-    bare_code, finite_or_null, nan_to_null, pct_change, rnd, st_flag, wide_band,
+    bare_code, finite_or_null, index_symbol, nan_to_null, pct_change, rnd, st_flag, wide_band,
 )
 from fundlake.schemas import RULES
 
@@ -104,3 +104,18 @@ def pivot_closes(closes: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("adjust") == F.lit(kind), F.col("close"))).alias(
             {"": "raw", "qfq": "qfq", "hfq": "hfq"}[kind])
     return closes.groupBy("code", "date").agg(pick(""), pick("qfq"), pick("hfq"))
+
+
+def standardize_index_bars(df: DataFrame, code_col: str = "code", amount: Column | None = None) -> DataFrame:
+    """Rows of the stored index table: symbol from the code (399 codes in
+    Shenzhen), prices rounded to 4 places, volume kept as it is (NULL stays)."""
+    return df.select(
+        "date", index_symbol(F.col(code_col)).alias("symbol"),
+        *[rnd(F.col(c), 4).alias(c) for c in ("open", "high", "low", "close")],
+        "volume", (amount if amount is not None else F.col("amount")).alias("amount"),
+    )
+
+
+def standardize_nav(df: DataFrame) -> DataFrame:
+    """Rows of the stored NAV table: both values rounded to 6 places, NaN to NULL."""
+    return df.select("date", "symbol", rnd(F.col("nav"), 6).alias("nav"), rnd(F.col("acc_nav"), 6).alias("acc_nav"))

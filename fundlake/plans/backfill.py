@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import index_symbol, rnd, symbol_from_code
+from fundlake.functions.columns import symbol_from_code
 from fundlake.operators.dedup import keep_latest
 from fundlake.operators.market import factor_ratio, lag_returns, pivot_closes, premium_rate
-from fundlake.operators.market import standardize_etf_bars
+from fundlake.operators.market import standardize_etf_bars, standardize_index_bars, standardize_nav
 from fundlake.operators.quality import bar_checks, first_failed_rule, rule_counts
 from fundlake.plans.reference import fund_metadata
 from fundlake.plans.turnover import turnover_history
@@ -131,10 +131,7 @@ def index_daily_rows(decoded: DataFrame) -> DataFrame:
     C1, C2, C3, C4, C7, prices rounded to 4 places, amount 0.0."""
     latest = keep_latest(decoded, ["code", "date"]).withColumn("symbol", F.col("code"))
     tagged = latest.withColumn("rule", first_failed_rule(INDEX_RULES, bar_checks()))
-    return tagged.where(F.col("rule").isNull()).select(
-        "date", index_symbol(F.col("code")).alias("symbol"),
-        *[rnd(F.col(c), 4).alias(c) for c in ("open", "high", "low", "close")],
-        "volume", F.lit(0.0).alias("amount"))
+    return standardize_index_bars(tagged.where(F.col("rule").isNull()), amount=F.lit(0.0))
 
 
 def index_daily_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -191,9 +188,8 @@ def etf_nav_rows(nav_rows: DataFrame) -> DataFrame:
     """Stored NAV from extracted page rows: latest per (code, date), C3
     (positive NAV), rounded to 6 places."""
     latest = keep_latest(nav_rows, ["code", "date"])
-    return latest.where(F.col("nav").isNotNull() & (F.col("nav") > 0)).select(
-        "date", symbol_from_code(F.col("code")).alias("symbol"),
-        rnd(F.col("nav"), 6).alias("nav"), rnd(F.col("acc_nav"), 6).alias("acc_nav"))
+    return standardize_nav(latest.where(F.col("nav").isNotNull() & (F.col("nav") > 0)).withColumn(
+        "symbol", symbol_from_code(F.col("code"))))
 
 
 def etf_nav_rebuild(spark: SparkSession, root: str) -> DataFrame:

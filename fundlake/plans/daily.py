@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import (
-    bare_code, fund_symbol, index_symbol, nan_to_null, pct_change, rnd, st_flag, strip_spaces,
+    bare_code, fund_symbol, nan_to_null, pct_change, rnd, st_flag, strip_spaces,
     text_after_dot, trade_date,
 )
 from fundlake.operators import calendar as cal
 from fundlake.operators.dedup import keep_latest
-from fundlake.operators.market import limit_prices, premium_rate as premium_of, standardize_etf_bars
+from fundlake.operators.market import (
+    limit_prices, premium_rate as premium_of, standardize_etf_bars, standardize_index_bars, standardize_nav,
+)
 from fundlake.operators.quality import bar_checks, first_failed_rule, quarantine_records
 from fundlake.plans.reference import configured_indices
 from fundlake.plans.turnover import turnover_history
@@ -170,9 +172,7 @@ def nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) ->
     judged = parsed.withColumn("rule", first_failed_rule(("C3", "C4"), checks))
     survivors = judged.where(F.col("rule").isNull()).select(
         "date", F.col("key_symbol").alias("symbol"), "ingest_seq", "nav", "acc_nav")
-    latest = keep_latest(survivors, ["date", "symbol"])
-    return latest.select("date", "symbol", rnd(F.col("nav"), 6).alias("nav"),
-                         rnd(F.col("acc_nav"), 6).alias("acc_nav"))
+    return standardize_nav(keep_latest(survivors, ["date", "symbol"]))
 
 
 def daily_nav(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
@@ -205,12 +205,7 @@ def index_rows(bars: DataFrame, tracked: DataFrame, calendar: DataFrame,
     survivors = judged.where(F.col("rule").isNull()).select(
         F.col("trade_date").alias("date"), "code", "ingest_seq",
         "open", "high", "low", "close", "volume", "amount")
-    latest = keep_latest(survivors, ["date", "code"])
-    return latest.select(
-        "date", index_symbol(F.col("code")).alias("symbol"),
-        *[rnd(F.col(c), 4).alias(c) for c in ("open", "high", "low", "close")],
-        "volume", "amount",
-    )
+    return standardize_index_bars(keep_latest(survivors, ["date", "code"]))
 
 
 def daily_index_bars(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
