@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import (
-    bare_code, fund_symbol, nan_to_null, rnd, st_flag, trade_date, valid_code_text, vendor_code,
+    bare_code, fund_symbol, rnd, st_flag, trade_date, valid_code_text, vendor_code,
 )
 from fundlake.operators.dedup import keep_latest
 from fundlake.operators.market import lag_returns as add_lag_returns
@@ -27,13 +27,17 @@ QUOTE_VALUE_COLUMNS = ("open", "high", "low", "close", "volume", "amount", "prec
 DELIVERY_RULES = BAR_RULES + ("BAD_DATE", "V1")
 
 
-def current_versions(quotes: DataFrame) -> DataFrame:
-    """Latest delivery per (parsed date, normalized symbol), values as delivered."""
+def current_versions(quotes: DataFrame, values=QUOTE_VALUE_COLUMNS) -> DataFrame:
+    """Latest delivery per (parsed date, normalized symbol), values as delivered.
+
+    Only the requested value columns are carried: the version is picked with
+    a struct aggregate, through which Spark cannot prune unused fields, so
+    narrowing here is what keeps the scan to the columns a caller needs."""
     parsed = quotes.select(
         trade_date(F.col("date")).alias("date"),
         fund_symbol(F.col("symbol")).alias("symbol"),
         "ingest_seq",
-        *QUOTE_VALUE_COLUMNS,
+        *values,
     ).where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
     return keep_latest(parsed, ["date", "symbol"], "ingest_seq")
 
@@ -102,7 +106,7 @@ def standardize_etf_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def price_limits(spark: SparkSession, root: str) -> DataFrame:
     """Daily price limits of each current bar from its rounded previous close and board."""
-    cur = current_quote_bars(spark, root)
+    cur = current_versions(read_table(spark, root, "quote_bars"), ("preclose", "is_st"))
     pre = rnd(F.col("preclose"), 4)
     is_st = st_flag(F.col("is_st"))
     up, down = limit_prices(pre, bare_code(F.col("symbol")), is_st)
@@ -112,7 +116,7 @@ def price_limits(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_returns(spark: SparkSession, root: str) -> DataFrame:
     """Previous close and percent change from the preceding current bar of each fund."""
-    cur = current_quote_bars(spark, root).select("date", "symbol", "close")
+    cur = current_versions(read_table(spark, root, "quote_bars"), ("close",)).select("date", "symbol", "close")
     return add_lag_returns(cur).select("date", "symbol", "close", "preclose", "pct_chg")
 
 
@@ -151,7 +155,3 @@ def st_flags(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "quote_bars").select("is_st").distinct()
     return raw.select(F.col("is_st").alias("raw_flag"), st_flag(F.col("is_st")).alias("is_st_flag"))
 
-
-def delivered_number(c: str):
-    """A delivered number with NaN read as missing."""
-    return nan_to_null(F.col(c))
