@@ -68,12 +68,22 @@ def parse_deliveries(quotes: DataFrame) -> DataFrame:
     ).where(F.col("trade_date").isNotNull() & F.col("key_symbol").isNotNull())
 
 
-def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
+# Deliveries are spread over this many salts in the previous-close join.
+PREV_CLOSE_SALTS = 8
+
+
+def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | None = None,
+                      salts: int = PREV_CLOSE_SALTS) -> DataFrame:
     """Deliveries of open days with filled previous close and change, each
     tagged with the first rule (C1..C7, V1) it fails.
 
     A missing previous close is taken from the latest delivery of the same
-    fund on the previous trading day."""
+    fund on the previous trading day. That lookup has one row per fund-day,
+    while one fund-day may carry a large share of all deliveries; the join
+    is therefore salted: each delivery gets a salt from a hash of its
+    ``ingest_seq`` (stable when a task is retried) and the lookup row is
+    replicated once per salt, so a hot fund-day is split over ``salts``
+    tasks."""
     parsed = parse_deliveries(quotes)
     prev_day = previous_open_day(calendar, day) if day is not None else None
     parsed = parsed.where(_day_filter(F.col("trade_date"), day, prev_day))
@@ -85,10 +95,12 @@ def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | Non
         F.col("trade_date").alias("prev_date"),
         "key_symbol",
         nan_to_null(F.col("close")).alias("prev_close"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     days = F.broadcast(_trading_days(calendar).withColumnRenamed("date", "trade_date"))
-    current = parsed.where(_day_filter(F.col("trade_date"), day)).join(days, "trade_date", "inner")
-    current = current.join(last_close, ["prev_date", "key_symbol"], "left")
+    current = (parsed.where(_day_filter(F.col("trade_date"), day)).join(days, "trade_date", "inner")
+               .withColumn("salt", F.pmod(F.xxhash64("ingest_seq"), F.lit(salts)).cast("int")))
+    current = current.join(last_close, ["prev_date", "key_symbol", "salt"], "left").drop("salt")
 
     pre = F.coalesce(nan_to_null(F.col("preclose")), F.col("prev_close"))
     filled = current.withColumn("preclose", pre).withColumn(
