@@ -1,0 +1 @@
+"""Daily market data engine for exchange-traded funds on Spark."""

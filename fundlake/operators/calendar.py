@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import month_key
@@ -48,11 +48,6 @@ def on_trading_days(df: DataFrame, calendar: DataFrame, date_col: str = "date")
     return df.join(days, F.col(date_col) == F.col("__open"), "left_semi")
 
 
-def is_open_day(spark: SparkSession, calendar: DataFrame, day: dt.date) -> bool:
-    """Whether one day is open; a single-row lookup."""
-    return bool(calendar.where((F.col("date") == F.lit(day)) & F.col("is_open")).limit(1).count())
-
-
 def year_chunks(codes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Split [start, end] into calendar years, per code: (code, chunk_start, chunk_end)."""
     s, e = F.lit(start), F.lit(end)

@@ -28,10 +28,6 @@ def limit_prices(preclose: Column, code: Column, is_st: Column) -> tuple[Column,
     return rnd(pre * up, 3), rnd(pre * down, 3)
 
 
-ETF_DAILY_COLUMNS = ("date", "symbol", "open", "high", "low", "close", "volume", "amount",
-                     "preclose", "pct_chg", "is_st", "limit_up", "limit_down")
-
-
 def standardize_etf_bars(df: DataFrame, date_col: str = "date", amount: Column | None = None) -> DataFrame:
     """Rows of the stored daily fund-bar table.
 

@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import bare_code, symbol_from_code
+from fundlake.functions.columns import symbol_from_code
 from fundlake.operators.market import premium_rate as premium_of
+from fundlake.operators.sets import union_batches
 from fundlake.plans import backfill as B
 from fundlake.plans import daily as D
 from fundlake.plans.factors import daily_factor_rows
@@ -58,6 +59,7 @@ def run_history_backfill(spark: SparkSession, root: str, store: TableStore) -> l
     store's progress log; one step failing does not stop the others."""
     payloads = read_table(spark, root, "vendor_payloads")
     master, taxonomy = read_table(spark, root, "fund_master"), read_table(spark, root, "fund_taxonomy")
+    store.create_tables()
     return [
         _guard("backfill_etf_daily", "etf_daily", lambda: B.backfill_etf_daily_job(spark, payloads, store)),
         _guard("backfill_index_daily", "index_daily",
@@ -102,10 +104,7 @@ def pending_units(spark: SparkSession, root: str) -> DataFrame:
             F.lit(job).alias("job"), "unit"))
     parts.append(months.join(store_like.finished("turnover_patch"), "unit", "left_anti").select(
         F.lit("turnover_patch").alias("job"), "unit"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)
 
 
 class _ProgressView:
@@ -250,6 +249,7 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
 
     Each pipeline runs on its own: a failure is recorded in its result row
     and the others still run. Rejected deliveries go to the quarantine."""
+    store.create_tables()
     quotes, cal = read_table(spark, root, "quote_bars"), read_table(spark, root, "trade_calendar")
     turnover = read_table(spark, root, "turnover_bars")
     payloads = read_table(spark, root, "vendor_payloads")
@@ -513,6 +513,3 @@ def upsert_daily_bars(spark: SparkSession, root: str, cutoff: dt.datetime | None
     store.upsert(after, "etf_daily")
     return store.read("etf_daily")
 
-
-def code_of(symbol) -> F.Column:
-    return bare_code(symbol)

@@ -43,11 +43,6 @@ def build_session(master: str = "local[*]", app: str = "fundlake", shuffle_parti
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Settings the write paths need, applied to an existing session."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

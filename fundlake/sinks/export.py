@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.sets import union_batches
 from fundlake.schemas import FACT_TABLES, STORED_SCHEMAS
 from fundlake.sinks.store import TableStore, _jvm_path, remove_own_path
 
@@ -84,11 +85,9 @@ def export_by_symbol(spark: SparkSession, store: TableStore, out_dir: str,
                             "last_updated": dt.datetime.now()})
         except Exception as exc:
             reports.append({"table_name": table, "success": False, "error": str(exc)})
-    result = parts[0] if parts else spark.createDataFrame(
-        [], "table_name string, file_key string, record_count bigint")
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result, reports
+    if not parts:
+        return spark.createDataFrame([], "table_name string, file_key string, record_count bigint"), reports
+    return union_batches(*parts), reports
 
 
 def export_metadata(spark: SparkSession, store: TableStore, out_dir: str) -> tuple[DataFrame, dict]:
@@ -153,7 +152,4 @@ def table_profile(spark: SparkSession, store: TableStore, tables=tuple(STORED_SC
             (F.max("date") if has_date else F.lit(None).cast("date")).alias("last_date"),
         ).select(F.lit(table).alias("table_name"), "row_count", "symbol_count", "first_date", "last_date",
                  F.lit(cols).alias("column_list")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.functions.columns import (
-    is_plain_number, iso_date, symbol_from_code, text_after_dot, text_to_double, trade_date,
+    is_plain_number, iso_date, text_after_dot, text_to_double, trade_date,
     vendor_code, whole_volume,
 )
 from fundlake.operators.dedup import keep_latest
@@ -262,6 +262,3 @@ def failure_sample(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     req = request_outcomes(read_table(spark, root, "vendor_payloads"))
     return req.where(F.col("outcome") != OK).orderBy("first_seq").limit(n)
 
-
-def fund_symbol_of_code(code: Column) -> Column:
-    return symbol_from_code(code)
