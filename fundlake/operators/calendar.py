@@ -42,6 +42,11 @@ def open_days(calendar: DataFrame) -> DataFrame:
     return calendar.where(F.col("is_open")).select("date")
 
 
+def is_open_day(calendar: DataFrame, day: dt.date) -> bool:
+    """Whether one day is open for trading (a one-row lookup)."""
+    return calendar.where((F.col("date") == F.lit(day)) & F.col("is_open")).limit(1).count() > 0
+
+
 def on_trading_days(df: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
     """Keep rows whose date is an open trading day (broadcast semi join)."""
     days = F.broadcast(open_days(calendar).withColumnRenamed("date", "__open"))

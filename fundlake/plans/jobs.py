@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import symbol_from_code
+from fundlake.operators.calendar import is_open_day
 from fundlake.operators.market import premium_rate as premium_of
 from fundlake.operators.sets import union_batches
 from fundlake.plans import backfill as B
@@ -26,7 +25,8 @@ from fundlake.plans.turnover import turnover_history
 from fundlake.schemas import RUN_RESULTS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export as X
-from fundlake.sinks.store import TableStore, path_exists
+from fundlake.sinks.spool import Spool
+from fundlake.sinks.store import TableStore
 from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
 
@@ -261,7 +261,7 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
         n_rejected = rejected.count()
         store.quarantine(rejected)
         n = store.upsert(rows, "etf_daily")
-        if n == 0 and _open(cal, day):
+        if n == 0 and is_open_day(cal, day):
             return B.JobResult("etf_daily", "etf_daily", False, 0, drop_count=n_rejected,
                                error_message="no delivery survived the quality rules",
                                elapsed_seconds=time.time() - t0)
@@ -273,7 +273,7 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
         rows = D.index_rows(read_table(spark, root, "index_bars"), read_table(spark, root, "tracked_indices"),
                             cal, day)
         n = store.upsert(rows, "index_daily")
-        if n == 0 and _open(cal, day):
+        if n == 0 and is_open_day(cal, day):
             return B.JobResult("index_daily", "index_daily", False, 0,
                                error_message="no delivery survived the quality rules",
                                elapsed_seconds=time.time() - t0)
@@ -322,10 +322,6 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
     return frame
 
 
-def _open(calendar: DataFrame, day: dt.date) -> bool:
-    return calendar.where((F.col("date") == F.lit(day)) & F.col("is_open")).limit(1).count() > 0
-
-
 def daily_update(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """One daily run for a trading date into a fresh store, with export; returns its results."""
     day = day or D.default_run_date(spark, root)
@@ -335,62 +331,6 @@ def daily_update(spark: SparkSession, root: str, day: dt.date | None = None) ->
 
 # ---------------------------------------------------------------- spool
 
-class Spool:
-    """Batches whose write failed, kept until a later run replays them.
-
-    Batch ids sort by time, so replay follows the order of failure; a
-    replayed batch is recorded in the progress log instead of being deleted,
-    so a replay that is interrupted resumes where it stopped."""
-
-    def __init__(self, store: TableStore):
-        self.store = store
-        self.root = f"{store.root}/_spool"
-
-    def save(self, table: str, batch: DataFrame) -> str:
-        batch_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("overwrite").parquet(f"{self.root}/{table}/{batch_id}")
-        return batch_id
-
-    def _ids(self, table: str) -> list[str]:
-        spark = self.store.spark
-        jvm = spark.sparkContext._jvm
-        if not path_exists(spark, f"{self.root}/{table}"):
-            return []
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-    def replay(self, table: str) -> DataFrame:
-        """Upsert every pending batch of a table in order; returns a report row per batch."""
-        spark = self.store.spark
-        done = {r[0] for r in self.store.finished_units(f"spool:{table}").collect()}
-        from fundlake.schemas import STORED_SCHEMAS
-        schema = STORED_SCHEMAS[table]
-        rows = []
-        for batch_id in self._ids(table):
-            if batch_id in done:
-                continue
-            try:
-                batch = spark.read.schema(schema).parquet(f"{self.root}/{table}/{batch_id}")
-                keys = ("symbol",) if table == "etf_metadata" else ("date", "symbol")
-                n = self.store.upsert(batch, table, keys=keys)
-                self.store.mark_done(f"spool:{table}", spark.createDataFrame([(batch_id,)], "unit string"))
-                rows.append((table, batch_id, n, "replayed"))
-            except Exception as exc:
-                rows.append((table, batch_id, 0, f"kept: {type(exc).__name__}"))
-        return spark.createDataFrame(rows, "table_name string, batch_id string, record_count bigint, "
-                                           "status string")
-
-
-def write_or_spool(store: TableStore, spool: Spool, batch: DataFrame, table: str) -> int:
-    """Upsert a batch; when the write fails, save it to the spool instead."""
-    try:
-        return store.upsert(batch, table)
-    except Exception:
-        spool.save(table, batch)
-        return 0
-
-
 def spool_replay(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """A failed daily bar write saved to the spool and replayed before the next run.
 
@@ -404,112 +344,3 @@ def spool_replay(spark: SparkSession, root: str, day: dt.date | None = None) ->
     report = spool.replay("etf_daily")
     again = spool.replay("etf_daily")
     return report.unionByName(again)
-
-
-# ---------------------------------------------------------------- reports
-
-def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per daily run: pipelines, successes, failures, records and elapsed time."""
-    log = read_table(spark, root, "run_log")
-    return log.groupBy("run_id").agg(
-        F.max("run_date").alias("run_date"),
-        F.count(F.lit(1)).alias("pipelines"),
-        F.count_if(F.col("success")).cast("long").alias("succeeded"),
-        F.count_if(~F.col("success")).cast("long").alias("failed"),
-        F.sum("record_count").cast("long").alias("total_records"),
-        F.sum("skip_count").cast("long").alias("total_skipped"),
-        F.sum("drop_count").cast("long").alias("total_dropped"),
-        F.sum("elapsed_seconds").alias("elapsed_seconds"),
-    )
-
-
-# ---------------------------------------------------------------- coverage
-
-def stored_universe_codes(bars: DataFrame, master: DataFrame) -> DataFrame:
-    """Codes of stored bars, or the master's universe when none are stored."""
-    stored = bars.select(F.substring_index(F.col("symbol"), ".", 1).alias("code")).distinct()
-    fallback = universe(master).select("code")
-    has_stored = bars.limit(1).count() > 0
-    return stored if has_stored else fallback
-
-
-def stored_universe(spark: SparkSession, root: str) -> DataFrame:
-    """Fund codes the daily run works on."""
-    return stored_universe_codes(D.all_fund_bars(spark, root), read_table(spark, root, "fund_master"))
-
-
-def missing_symbols(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """Universe funds with no stored bar for a date (all of them on a closed day)."""
-    day = day or D.default_run_date(spark, root)
-    bars = D.all_fund_bars(spark, root)
-    codes = stored_universe_codes(bars, read_table(spark, root, "fund_master"))
-    symbols = codes.select(symbol_from_code(F.col("code")).alias("symbol")).distinct()
-    if not _open(read_table(spark, root, "trade_calendar"), day):
-        return symbols
-    have = bars.where(F.col("date") == F.lit(day)).select("symbol")
-    return symbols.join(have, "symbol", "left_anti")
-
-
-def fund_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per universe fund: stored bar, NAV and premium days and its bar date range."""
-    funds = universe(read_table(spark, root, "fund_master")).select("symbol")
-    bars, nav = D.all_fund_bars(spark, root), D.all_nav(spark, root)
-    prem = premium_of(bars, nav)
-    b = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_days"), F.min("date").alias("first_bar_date"),
-                                   F.max("date").alias("last_bar_date"))
-    n = nav.groupBy("symbol").agg(F.count(F.lit(1)).alias("nav_days"))
-    p = prem.groupBy("symbol").agg(F.count(F.lit(1)).alias("premium_days"))
-    out = funds.join(b, "symbol", "left").join(n, "symbol", "left").join(p, "symbol", "left")
-    return out.select(
-        "symbol",
-        F.coalesce("bar_days", F.lit(0)).cast("long").alias("bar_days"),
-        F.coalesce("nav_days", F.lit(0)).cast("long").alias("nav_days"),
-        F.coalesce("premium_days", F.lit(0)).cast("long").alias("premium_days"),
-        "first_bar_date", "last_bar_date",
-    )
-
-
-def candle_series(spark: SparkSession, root: str) -> DataFrame:
-    """Daily candle data behind the fund charts: bars with direction and a
-    'name-listing date-last bar date' label, for funds in the dimension."""
-    from fundlake.plans.reference import metadata_rows
-    bars = D.all_fund_bars(spark, root)
-    meta = metadata_rows(spark, root)
-    last = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    joined = bars.join(meta.select("symbol", "name", "list_date"), "symbol", "inner").join(last, "symbol")
-    direction = (F.when(F.col("close") > F.col("open"), F.lit("up"))
-                 .when(F.col("close") < F.col("open"), F.lit("down")))
-    label = F.concat_ws("-", F.col("name"), F.coalesce(F.col("list_date").cast("string"), F.lit("")),
-                        F.col("last_date").cast("string"))
-    return joined.select("date", "symbol", "open", "high", "low", "close", "volume",
-                         direction.alias("direction"), "last_date", label.alias("label"))
-
-
-def category_premium_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily premium statistics per fund category."""
-    from fundlake.plans.reference import metadata_rows
-    prem = D.premium_rate(spark, root)
-    meta = metadata_rows(spark, root).select("symbol", "etf_type")
-    joined = prem.join(meta, "symbol", "inner")
-    return joined.groupBy("date", "etf_type").agg(
-        F.count(F.lit(1)).alias("fund_count"),
-        F.avg("premium_rate").alias("avg_premium"),
-        F.min("premium_rate").alias("min_premium"),
-        F.max("premium_rate").alias("max_premium"),
-    )
-
-
-def upsert_daily_bars(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Store the bars landed before ``cutoff``, merge the newer versions as a
-    batch and return the merged table."""
-    from fundlake.operators.market import standardize_etf_bars
-    from fundlake.plans.quotes import current_versions
-    cutoff = cutoff or dt.datetime(2024, 7, 1)
-    quotes = read_table(spark, root, "quote_bars")
-    before = standardize_etf_bars(current_versions(quotes.where(F.col("landed_at") < F.lit(cutoff))))
-    after = standardize_etf_bars(current_versions(quotes.where(F.col("landed_at") >= F.lit(cutoff))))
-    store = fresh_store(spark, "upsert")
-    store.upsert(before, "etf_daily")
-    store.upsert(after, "etf_daily")
-    return store.read("etf_daily")
-

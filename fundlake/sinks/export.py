@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.sets import union_batches
 from fundlake.schemas import FACT_TABLES, STORED_SCHEMAS
-from fundlake.sinks.store import TableStore, _jvm_path, remove_own_path
+from fundlake.sinks.store import TableStore, hadoop_path, remove_own_path
 
 
 def file_key(symbol) -> F.Column:
@@ -31,7 +31,7 @@ def file_key(symbol) -> F.Column:
 def _move_parts(spark: SparkSession, written: str, target: str) -> None:
     """Move ``written/file_key=K/part-*.parquet`` to ``target/K.parquet``."""
     jvm = spark.sparkContext._jvm
-    src, fs = _jvm_path(spark, written)
+    src, fs = hadoop_path(spark, written)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/file_key=*/part-*.parquet")) or []:
         path = status.getPath()
@@ -56,7 +56,7 @@ def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str) -
 def exported_files(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Row count per exported file of a table folder."""
     schema = STORED_SCHEMAS[table]
-    src, fs = _jvm_path(spark, target)
+    src, fs = hadoop_path(spark, target)
     if not fs.exists(src) or not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
             f"{target}/*.parquet")):
         return spark.createDataFrame([], "table_name string, file_key string, record_count bigint")
@@ -97,7 +97,7 @@ def export_metadata(spark: SparkSession, store: TableStore, out_dir: str) -> tup
     df = store.read("etf_metadata")
     df.coalesce(1).write.mode("overwrite").parquet(written)
     jvm = spark.sparkContext._jvm
-    src, fs = _jvm_path(spark, written)
+    src, fs = hadoop_path(spark, written)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
     parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/part-*.parquet")) or []
     for status in parts:
@@ -127,7 +127,7 @@ def write_manifest(spark: SparkSession, out_dir: str, reports: list[dict], store
         } for r in ok},
     }
     jvm = spark.sparkContext._jvm
-    path, fs = _jvm_path(spark, f"{out_dir.rstrip('/')}/manifest.json")
+    path, fs = hadoop_path(spark, f"{out_dir.rstrip('/')}/manifest.json")
     stream = fs.create(path, True)
     stream.write(bytearray(json.dumps(doc, ensure_ascii=False, indent=2).encode("utf-8")))
     stream.close()

@@ -36,20 +36,20 @@ DEFAULT_BUCKETS = 4
 PARTITION_COLUMNS = ("month", "bucket")
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
-    p, fs = _jvm_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -128,14 +128,16 @@ class TableStore:
         return df.withColumn("month", month_key(F.col("date"))).withColumn(
             "bucket", symbol_bucket(F.col("symbol"), self.buckets))
 
-    def _stage(self, df: DataFrame, folder: str) -> DataFrame:
+    def stage(self, df: DataFrame, folder: str) -> DataFrame:
+        """Write a frame to a folder and read it back: the lineage stops here,
+        so the frame is computed once even if executors are lost later."""
         df.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def _existing_partitions(self, table: str, touched: list[tuple[str, int]]) -> list[tuple[str, int]]:
         """Touched partitions that already hold files (a metadata listing, no job)."""
         jvm = self.spark.sparkContext._jvm
-        base, fs = _jvm_path(self.spark, self.path(table))
+        base, fs = hadoop_path(self.spark, self.path(table))
         if not fs.exists(base):
             return []
         return [(m, b) for m, b in touched
@@ -158,11 +160,11 @@ class TableStore:
         public = [f.name for f in STORED_SCHEMAS[table].fields]
         staging = self._staging()
         try:
-            staged = self._stage(self._with_partitions(batch.select(*public)), f"{staging}/batch")
+            staged = self.stage(self._with_partitions(batch.select(*public)), f"{staging}/batch")
             touched_src = staged.select(*PARTITION_COLUMNS)
             drop_keys = staged.select(*keys)
             if replace_keys is not None:
-                rk = self._stage(self._with_partitions(replace_keys.select(*keys)), f"{staging}/replace")
+                rk = self.stage(self._with_partitions(replace_keys.select(*keys)), f"{staging}/replace")
                 touched_src = touched_src.unionByName(rk.select(*PARTITION_COLUMNS))
                 drop_keys = drop_keys.unionByName(rk.select(*keys))
             # One row per (month, bucket): bounded by the calendar span times
@@ -187,7 +189,7 @@ class TableStore:
             old = old.join(F.broadcast(touched_src.distinct()), list(PARTITION_COLUMNS), "left_semi")
             kept = old.join(drop_keys.distinct(), list(keys), "left_anti")
             merged = kept.unionByName(staged)
-            self._write_partitions(self._stage(merged, f"{staging}/merged"), table)
+            self._write_partitions(self.stage(merged, f"{staging}/merged"), table)
             return count
         finally:
             remove_own_path(self.spark, staging)
@@ -196,11 +198,11 @@ class TableStore:
         public = [f.name for f in STORED_SCHEMAS["etf_metadata"].fields]
         staging = self._staging()
         try:
-            staged = self._stage(batch.select(*public), f"{staging}/batch")
+            staged = self.stage(batch.select(*public), f"{staging}/batch")
             count = staged.count()
             old = self.read_physical("etf_metadata")
             merged = old.join(staged.select(*keys), list(keys), "left_anti").unionByName(staged)
-            merged_staged = self._stage(merged, f"{staging}/merged")
+            merged_staged = self.stage(merged, f"{staging}/merged")
             merged_staged.coalesce(1).write.mode("overwrite").parquet(self.path("etf_metadata"))
             return count
         finally:

@@ -16,6 +16,7 @@ from fundlake.plans import daily as D
 from fundlake.plans import jobs as J
 from fundlake.plans import quotes as Q
 from fundlake.sinks import export as X
+from fundlake.sinks.spool import Spool
 from fundlake.sinks.store import TableStore
 
 
@@ -77,7 +78,7 @@ def test_export_one_file_per_symbol(spark):
 
 def test_spool_replays_once_in_order(spark):
     store = fresh(spark)
-    spool = J.Spool(store)
+    spool = Spool(store)
     first = spark.createDataFrame([(dt.date(2024, 1, 2), "510300.SH", 1.0, 1.0)],
                                   "date date, symbol string, nav double, acc_nav double")
     later = spark.createDataFrame([(dt.date(2024, 1, 2), "510300.SH", 2.0, 2.0)],
