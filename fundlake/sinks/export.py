@@ -41,6 +41,13 @@ def _move_parts(spark: SparkSession, written: str, target: str) -> None:
     remove_own_path(spark, written)
 
 
+def _drop_empty_scratch(spark: SparkSession, out_dir: str) -> None:
+    """Remove the scratch folder of this export once it is empty."""
+    path, fs = hadoop_path(spark, f"{out_dir.rstrip('/')}/_writing")
+    if fs.exists(path) and len(fs.listStatus(path)) == 0:
+        fs.delete(path, False)
+
+
 def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str) -> DataFrame:
     """Write one table as one file per symbol; returns (table_name, file_key,
     record_count) read back from the written files."""
@@ -60,7 +67,7 @@ def exported_files(spark: SparkSession, table: str, target: str) -> DataFrame:
     if not fs.exists(src) or not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
             f"{target}/*.parquet")):
         return spark.createDataFrame([], "table_name string, file_key string, record_count bigint")
-    files = spark.read.schema(schema).parquet(f"{target}/*.parquet").select(
+    files = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(target).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)\.parquet$", 1).alias("file_key"))
     return files.groupBy("file_key").agg(F.count(F.lit(1)).alias("record_count")).select(
         F.lit(table).alias("table_name"), "file_key", "record_count")
@@ -85,6 +92,7 @@ def export_by_symbol(spark: SparkSession, store: TableStore, out_dir: str,
                             "last_updated": dt.datetime.now()})
         except Exception as exc:
             reports.append({"table_name": table, "success": False, "error": str(exc)})
+    _drop_empty_scratch(spark, out_dir)
     if not parts:
         return spark.createDataFrame([], "table_name string, file_key string, record_count bigint"), reports
     return union_batches(*parts), reports
@@ -103,6 +111,7 @@ def export_metadata(spark: SparkSession, store: TableStore, out_dir: str) -> tup
     for status in parts:
         fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{target}/etf_metadata.parquet"))
     remove_own_path(spark, written)
+    _drop_empty_scratch(spark, out_dir)
     count = spark.read.schema(STORED_SCHEMAS["etf_metadata"]).parquet(
         f"{target}/etf_metadata.parquet").count()
     report = {"table_name": "etf_metadata", "success": True, "record_count": count, "file_count": 1,
