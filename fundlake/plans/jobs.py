@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.calendar import is_open_day
+from fundlake.operators.quality import quarantine_records, rule_counts, volume_warnings
+from fundlake.schemas import BAR_RULES
 from fundlake.operators.market import premium_rate as premium_of
 from fundlake.operators.sets import union_batches
 from fundlake.plans import backfill as B
@@ -243,6 +245,69 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily update
 
+# ---------------------------------------------------------------- daily pipelines
+
+def daily_etf_job(spark: SparkSession, root: str, store: TableStore, day: dt.date) -> B.JobResult:
+    """Fund bars of one date: quarantine the rejected deliveries, report the
+    day's rule counts and warnings, upsert the survivors. An open day on
+    which no delivery survives is a failure."""
+    t0 = time.time()
+    quotes, cal = read_table(spark, root, "quote_bars"), read_table(spark, root, "trade_calendar")
+    judged = D.judged_deliveries(quotes, cal, day)
+    counts = judged.agg(
+        F.count(F.lit(1)).alias("input_count"),
+        F.count_if(F.col("rule").isNull()).cast("long").alias("pass_count"),
+        *rule_counts(judged, BAR_RULES + ("V1",)),
+        *volume_warnings(F.col("rule").isNull() | (F.col("rule") == "V1")),
+    ).withColumn("run_date", F.lit(day)).cache()
+    store.append_report("daily_rules", counts)
+    n_rejected = int(counts.select(F.col("input_count") - F.col("pass_count")).first()[0])
+    store.quarantine(quarantine_records(judged))
+    n = store.upsert(D.fund_bars(quotes, cal, read_table(spark, root, "turnover_bars"), day), "etf_daily")
+    if n == 0 and is_open_day(cal, day):
+        return B.JobResult("etf_daily", "etf_daily", False, 0, drop_count=n_rejected,
+                           error_message="no delivery survived the quality rules", elapsed_seconds=time.time() - t0)
+    return B.JobResult("etf_daily", "etf_daily", True, n, drop_count=n_rejected, elapsed_seconds=time.time() - t0)
+
+
+def daily_index_job(spark: SparkSession, root: str, store: TableStore, day: dt.date) -> B.JobResult:
+    """Configured index bars of one date; an open day with no survivor is a failure."""
+    t0 = time.time()
+    cal = read_table(spark, root, "trade_calendar")
+    rows = D.index_rows(read_table(spark, root, "index_bars"), read_table(spark, root, "tracked_indices"), cal, day)
+    n = store.upsert(rows, "index_daily")
+    if n == 0 and is_open_day(cal, day):
+        return B.JobResult("index_daily", "index_daily", False, 0,
+                           error_message="no delivery survived the quality rules", elapsed_seconds=time.time() - t0)
+    return B.JobResult("index_daily", "index_daily", True, n, elapsed_seconds=time.time() - t0)
+
+
+def daily_factor_job(spark: SparkSession, root: str, store: TableStore, day: dt.date) -> B.JobResult:
+    """Adjustment factors of one date; an empty result is a success."""
+    t0 = time.time()
+    closes = P.decode_adjusted_closes_from(read_table(spark, root, "vendor_payloads"))
+    n = store.upsert(daily_factor_rows(closes, read_table(spark, root, "trade_calendar"), day), "adjust_factor")
+    return B.JobResult("adjust_factor", "adjust_factor", True, n, elapsed_seconds=time.time() - t0)
+
+
+def daily_nav_job(spark: SparkSession, root: str, store: TableStore, day: dt.date) -> B.JobResult:
+    """NAV of one date; an empty result is a success."""
+    t0 = time.time()
+    rows = D.nav_rows(read_table(spark, root, "nav_quotes"), read_table(spark, root, "trade_calendar"), day)
+    n = store.upsert(rows, "etf_nav")
+    return B.JobResult("etf_nav", "etf_nav", True, n, elapsed_seconds=time.time() - t0)
+
+
+def daily_premium_job(spark: SparkSession, store: TableStore, day: dt.date) -> B.JobResult:
+    """Premium of one date from the stored bar and NAV rows of that date
+    (including rows stored by retries or earlier runs)."""
+    t0 = time.time()
+    nxt = day + dt.timedelta(days=1)
+    rows = premium_of(store.read("etf_daily", day, nxt), store.read("etf_nav", day, nxt))
+    n = store.upsert(rows, "etf_premium")
+    return B.JobResult("etf_premium", "etf_premium", True, n, elapsed_seconds=time.time() - t0)
+
+
 def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.date,
                      export_dir: str | None = None, run_id: int | None = None) -> DataFrame:
     """Refresh all six tables for one trading date and export them.
@@ -250,64 +315,14 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
     Each pipeline runs on its own: a failure is recorded in its result row
     and the others still run. Rejected deliveries go to the quarantine."""
     store.create_tables()
-    quotes, cal = read_table(spark, root, "quote_bars"), read_table(spark, root, "trade_calendar")
-    turnover = read_table(spark, root, "turnover_bars")
-    payloads = read_table(spark, root, "vendor_payloads")
-
-    def etf():
-        t0 = time.time()
-        rows = D.fund_bars(quotes, cal, turnover, day)
-        rejected = D.rejected_deliveries(quotes, cal, day)
-        n_rejected = rejected.count()
-        store.quarantine(rejected)
-        n = store.upsert(rows, "etf_daily")
-        if n == 0 and is_open_day(cal, day):
-            return B.JobResult("etf_daily", "etf_daily", False, 0, drop_count=n_rejected,
-                               error_message="no delivery survived the quality rules",
-                               elapsed_seconds=time.time() - t0)
-        return B.JobResult("etf_daily", "etf_daily", True, n, drop_count=n_rejected,
-                           elapsed_seconds=time.time() - t0)
-
-    def index():
-        t0 = time.time()
-        rows = D.index_rows(read_table(spark, root, "index_bars"), read_table(spark, root, "tracked_indices"),
-                            cal, day)
-        n = store.upsert(rows, "index_daily")
-        if n == 0 and is_open_day(cal, day):
-            return B.JobResult("index_daily", "index_daily", False, 0,
-                               error_message="no delivery survived the quality rules",
-                               elapsed_seconds=time.time() - t0)
-        return B.JobResult("index_daily", "index_daily", True, n, elapsed_seconds=time.time() - t0)
-
-    def factors():
-        t0 = time.time()
-        rows = daily_factor_rows(P.decode_adjusted_closes_from(payloads), cal, day)
-        n = store.upsert(rows, "adjust_factor")
-        return B.JobResult("adjust_factor", "adjust_factor", True, n, elapsed_seconds=time.time() - t0)
-
-    def nav():
-        t0 = time.time()
-        n = store.upsert(D.nav_rows(read_table(spark, root, "nav_quotes"), cal, day), "etf_nav")
-        return B.JobResult("etf_nav", "etf_nav", True, n, elapsed_seconds=time.time() - t0)
-
-    def premium():
-        t0 = time.time()
-        nxt = day + dt.timedelta(days=1)
-        rows = premium_of(store.read("etf_daily", day, nxt), store.read("etf_nav", day, nxt))
-        n = store.upsert(rows, "etf_premium")
-        return B.JobResult("etf_premium", "etf_premium", True, n, elapsed_seconds=time.time() - t0)
-
-    def metadata():
-        return B.metadata_refresh_job(spark, read_table(spark, root, "fund_master"),
-                                      read_table(spark, root, "fund_taxonomy"), store)
-
     results = [
-        _guard("etf_daily", "etf_daily", etf),
-        _guard("index_daily", "index_daily", index),
-        _guard("adjust_factor", "adjust_factor", factors),
-        _guard("etf_nav", "etf_nav", nav),
-        _guard("etf_premium", "etf_premium", premium),
-        _guard("metadata_refresh", "etf_metadata", metadata),
+        _guard("etf_daily", "etf_daily", lambda: daily_etf_job(spark, root, store, day)),
+        _guard("index_daily", "index_daily", lambda: daily_index_job(spark, root, store, day)),
+        _guard("adjust_factor", "adjust_factor", lambda: daily_factor_job(spark, root, store, day)),
+        _guard("etf_nav", "etf_nav", lambda: daily_nav_job(spark, root, store, day)),
+        _guard("etf_premium", "etf_premium", lambda: daily_premium_job(spark, store, day)),
+        _guard("metadata_refresh", "etf_metadata", lambda: B.metadata_refresh_job(
+            spark, read_table(spark, root, "fund_master"), read_table(spark, root, "fund_taxonomy"), store)),
     ]
     if export_dir:
         def export():
@@ -322,6 +337,62 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
     return frame
 
 
+def _single_pipeline(spark: SparkSession, root: str, day: dt.date | None, table: str, jobs) -> DataFrame:
+    """Run one or more daily pipelines for a date into a fresh store, record
+    their results and return the stored rows of ``table``."""
+    day = day or D.default_run_date(spark, root)
+    store = fresh_store(spark, table)
+    store.create_tables()
+    results = [job(store, day) for job in jobs]
+    store.record_run(results_frame(spark, results, day))
+    return store.read(table)
+
+
+def daily_etf_bars(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Fund-bar refresh of one date (default: the latest trading day), stored."""
+    return _single_pipeline(spark, root, day, "etf_daily", [lambda s, d: daily_etf_job(spark, root, s, d)])
+
+
+def daily_index_bars(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Index-bar refresh of one date, stored."""
+    return _single_pipeline(spark, root, day, "index_daily", [lambda s, d: daily_index_job(spark, root, s, d)])
+
+
+def daily_adjust_factors(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Adjustment factors of one date, stored."""
+    return _single_pipeline(spark, root, day, "adjust_factor", [lambda s, d: daily_factor_job(spark, root, s, d)])
+
+
+def daily_nav(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """NAV refresh of one date, stored."""
+    return _single_pipeline(spark, root, day, "etf_nav", [lambda s, d: daily_nav_job(spark, root, s, d)])
+
+
+def daily_premium(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Premium of one date from that date's stored bars and NAV, stored."""
+    return _single_pipeline(spark, root, day, "etf_premium", [
+        lambda s, d: daily_etf_job(spark, root, s, d),
+        lambda s, d: daily_nav_job(spark, root, s, d),
+        lambda s, d: daily_premium_job(spark, s, d),
+    ])
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected quote delivery, appended to a quarantine table and read back."""
+    from fundlake.plans.quotes import quarantine_rows as rejected
+    store = fresh_store(spark, "quarantine")
+    store.quarantine(rejected(spark, root))
+    return store.quarantined()
+
+
+def standardize_vendor_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor text factors standardized and upserted into the factor table."""
+    from fundlake.plans.factors import standardize_vendor_factors as rows
+    store = fresh_store(spark, "vendor-factors")
+    store.upsert(rows(spark, root), "adjust_factor")
+    return store.read("adjust_factor")
+
+
 def daily_update(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """One daily run for a trading date into a fresh store, with export; returns its results."""
     day = day or D.default_run_date(spark, root)
