@@ -292,6 +292,9 @@ def turnover_backfill_job(spark: SparkSession, turnover_bars: DataFrame, store:
             n = store.upsert(changed_staged, "etf_daily")
             months = changed_staged.select(F.date_format("date", "yyyy-MM").alias("unit")).distinct()
             store.mark_done("turnover_patch", months)
+            store.append_report("turnover_patch", zero_turnover(store.read("etf_daily")).select(
+                F.lit(n).cast("long").alias("changed_rows"), "zero_count", "total_count",
+                F.current_timestamp().alias("reported_at")))
         finally:
             remove_own_path(spark, cfolder)
     finally:

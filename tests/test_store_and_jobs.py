@@ -129,3 +129,15 @@ def test_stream_restart_equals_batch(spark, sf0001):
                                      max_files_per_trigger=1))
     expected = D.fund_bars(read_table(spark, sf0001, "quote_bars"), calendar, turnover)
     assert rows_of(store.read("etf_daily")) == rows_of(expected)
+
+
+def test_turnover_patch_reports_changes(spark, sf0001):
+    from pyspark.sql import types as T
+    store = fresh(spark)
+    B.backfill_etf_daily_job(spark, read_table(spark, sf0001, "vendor_payloads"), store)
+    result = B.turnover_backfill_job(spark, read_table(spark, sf0001, "turnover_bars"), store)
+    schema = T.StructType([T.StructField("changed_rows", T.LongType()), T.StructField("zero_count", T.LongType()),
+                           T.StructField("total_count", T.LongType()), T.StructField("reported_at", T.TimestampType())])
+    row = store.report("turnover_patch", schema).first()
+    assert row["changed_rows"] == result.record_count
+    assert row["zero_count"] == B.zero_turnover(store.read("etf_daily")).first()["zero_count"]
