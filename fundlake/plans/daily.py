@@ -132,7 +132,12 @@ def attach_turnover(bars: DataFrame, history: DataFrame) -> DataFrame:
 def fund_bars(quotes: DataFrame, calendar: DataFrame, turnover: DataFrame,
               day: dt.date | None = None) -> DataFrame:
     """Stored daily fund bars for one open day, or for every open day."""
-    judged = judged_deliveries(quotes, calendar, day)
+    return bars_from_judged(judged_deliveries(quotes, calendar, day), turnover)
+
+
+def bars_from_judged(judged: DataFrame, turnover: DataFrame) -> DataFrame:
+    """Stored fund bars from judged deliveries: the latest survivor per
+    fund-day, standardized, with turnover attached."""
     survivors = judged.where(F.col("rule").isNull()).select(
         F.col("trade_date").alias("date"), F.col("key_symbol").alias("symbol"), "ingest_seq",
         *[c for c in BAR_VALUES])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from fundlake.schemas import RUN_RESULTS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export as X
 from fundlake.sinks.spool import Spool
-from fundlake.sinks.store import TableStore
+from fundlake.sinks.store import TableStore, remove_own_path
 from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
 
@@ -253,7 +254,16 @@ def daily_etf_job(spark: SparkSession, root: str, store: TableStore, day: dt.dat
     which no delivery survives is a failure."""
     t0 = time.time()
     quotes, cal = read_table(spark, root, "quote_bars"), read_table(spark, root, "trade_calendar")
-    judged = D.judged_deliveries(quotes, cal, day)
+    # Judged once and staged: the counts, the quarantine and the survivors all read it.
+    folder = f"{store.root}/_staging/judged-{uuid.uuid4().hex}"
+    try:
+        return _daily_etf(spark, root, store, day, store.stage(D.judged_deliveries(quotes, cal, day), folder),
+                          cal, t0)
+    finally:
+        remove_own_path(spark, folder)
+
+
+def _daily_etf(spark, root, store, day, judged, cal, t0) -> B.JobResult:
     counts = judged.agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("rule").isNull()).cast("long").alias("pass_count"),
@@ -263,7 +273,7 @@ def daily_etf_job(spark: SparkSession, root: str, store: TableStore, day: dt.dat
     store.append_report("daily_rules", counts)
     n_rejected = int(counts.select(F.col("input_count") - F.col("pass_count")).first()[0])
     store.quarantine(quarantine_records(judged))
-    n = store.upsert(D.fund_bars(quotes, cal, read_table(spark, root, "turnover_bars"), day), "etf_daily")
+    n = store.upsert(D.bars_from_judged(judged, read_table(spark, root, "turnover_bars")), "etf_daily")
     if n == 0 and is_open_day(cal, day):
         return B.JobResult("etf_daily", "etf_daily", False, 0, drop_count=n_rejected,
                            error_message="no delivery survived the quality rules", elapsed_seconds=time.time() - t0)
