@@ -118,13 +118,14 @@ def digests(column: pa.Array, ranks: np.ndarray) -> list[bytes]:
     return out
 
 
-def add_fingerprint(docs: DataFrame, counts: list[int], text: str = "text", fingerprint: str = "fingerprint", keep: list[str] | None = None) -> DataFrame:
-    """Adds the fingerprint of each whole text as base 64. `counts` comes from
-    level_counts; fingerprints made with the same counts can be compared. A null
-    text counts as empty and has an empty fingerprint."""
+def add_fingerprints(docs: DataFrame, counts: list[int], names: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Adds the fingerprints of whole texts as base 64; `names` gives the new column for
+    each text column. `counts` comes from level_counts; fingerprints made with the same
+    counts can be compared. A null text counts as empty and has an empty fingerprint."""
     ranks = np.append(np.argsort(np.argsort(counts, kind="stable"), kind="stable"), LEVELS)
-    compute = lambda part: [pa.array([base64.b64encode(d).decode() for d in digests(part[text], ranks)], type=pa.string())]
-    return with_columns(docs, text, [T.StructField(fingerprint, T.StringType())], compute, keep)
+    encode = lambda column: pa.array([base64.b64encode(d).decode() for d in digests(column, ranks)], type=pa.string())
+    compute = lambda part: [encode(part[text]) for text in names]
+    return with_columns(docs, next(iter(names)), [T.StructField(n, T.StringType()) for n in names.values()], compute, keep)
 
 
 def likeness(one: str | None, other: str | None) -> float:

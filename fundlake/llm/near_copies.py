@@ -6,10 +6,11 @@ as similar as asked, the first few shingles of each (its prefix) have one in com
 1. A sketch of fixed size counts all shingles of the corpus; it sets the order.
 2. Each document is reduced to the size, digest and prefix of its shingle set.
    Equal sets are one class; classes with equal prefix and size are one group.
-3. Groups that share a prefix shingle become candidates: as pairs where few groups
-   share it, else as a cluster, which needs one row per group and not all pairs.
-4. Only candidates get their full sets back. Every pair is compared once, in blocks
-   of bounded size, and links join into components.
+3. Groups that share a prefix shingle become candidates. Pairs whose prefixes already
+   differ too much are dropped; the rest form clusters, with one row per group and not
+   all pairs where many groups share a shingle.
+4. Only clusters get their texts back, each text once. Every pair is compared once, in
+   blocks of bounded size, and links join into components.
 
 The order only decides how many candidates there are, never which links are found.
 """
@@ -31,7 +32,7 @@ from fundlake.llm.tables import documents, staged
 
 #: Counters of the frequency sketch; its size does not depend on the corpus.
 SKETCH_CELLS = 1 << 21
-#: Groups that share a shingle are paired up to this number, beyond it they form a cluster.
+#: Groups that share a shingle are paired up to this number, beyond it all are tied to the first.
 PAIRED_GROUPS = 4
 #: Documents and shingles that are compared at a time.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
@@ -61,7 +62,7 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     for row in rows:
         cells[row["piece"]] = np.frombuffer(row["cells"], dtype=np.int64)
     level = np.log2(np.maximum(cells.ravel() / max(cells.mean(), 1.0), 1.0))
-    return np.ceil(level).astype(np.uint8)
+    return np.minimum(np.ceil(level), 31).astype(np.uint8)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -127,37 +128,41 @@ def _candidates(groups: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(tie, "a long, b long, many boolean").distinct()
 
 
-def _blocks(classes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Rows (block, side, across, class_id): what is compared with what. A cluster
-    is cut into parts of bounded size and every two parts meet in a block; a pair of
-    groups outside clusters is a block of its own. In a block with `across`, only
-    rows of different sides are compared, so no pair is compared twice."""
-    members = classes.groupBy("group").agg(F.count("*").alias("members"))
-    crowds = candidates.where("many").select("a", "b").union(
-        members.where("members > 1").select(F.col("group").alias("a"), F.col("group").alias("b"))
-    )
-    clusters = connected_components(crowds).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
-    inside = classes.join(clusters, "group").select("cluster", "class_id", "size")
-    extent = inside.groupBy("cluster").agg(
+def _plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can still be similar enough. Up to the lower of the two prefix ends
+    both sets are known in full; if they differ there in more shingles than two similar
+    sets may differ in altogether, the pair is out."""
+    of = lambda side: groups.select(F.col("group").alias(side), F.struct("prefix", "size").alias(f"of_{side}"))
+    pairs = pairs.join(of("a"), "a").join(of("b"), "b")
+    one, other = F.col("of_a.prefix"), F.col("of_b.prefix")
+    end = F.least(F.element_at(one, -1), F.element_at(other, -1))
+    known = F.size(F.filter(one, lambda x: x <= end)) + F.size(F.filter(other, lambda x: x <= end))
+    apart = known - 2 * F.size(F.array_intersect(one, other))
+    sizes = F.col("of_a.size") + F.col("of_b.size")
+    return pairs.where(apart * (100 + percent) <= sizes * (100 - percent)).select("a", "b")
+
+
+def _blocks(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows (block, side, across, class_id, copies): what is compared with what. A
+    cluster is cut into parts of bounded size and every two parts meet in a block. In a
+    block with `across`, only rows of different sides are compared, so no pair is
+    compared twice."""
+    full = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    edges = edges.union(full.select(F.col("group").alias("a"), F.col("group").alias("b")))
+    clusters = connected_components(edges).select(F.col("node").alias("group"), F.col("component").alias("cluster"))
+    rows = staged(members.join(clusters, "group").select("cluster", "class_id", "copies", "size"), "clusters")
+    extent = rows.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts")
     )
-    part = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
-    inside = inside.join(extent, "cluster").withColumn("part", part)
-    inside = inside.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    rows = rows.join(extent, "cluster").withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     low, high = F.least("part", "other"), F.greatest("part", "other")
-    inside = inside.select(
-        F.concat_ws("/", "cluster", low, high).alias("block"), (F.col("part") > F.col("other")).alias("side"), (low != high).alias("across"), "class_id"
+    return rows.select(
+        F.xxhash64("cluster", low, high).alias("block"), (F.col("part") > F.col("other")).alias("side"), (low != high).alias("across"), "class_id", "copies"
     )
-    of = lambda side: clusters.select(F.col("group").alias(side), F.col("cluster").alias(f"{side}_cluster"))
-    pairs = candidates.where("not many").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    pairs = pairs.where("a_cluster is null or b_cluster is null or a_cluster != b_cluster")
-    sides = F.explode(F.array(F.struct(F.col("a").alias("group"), F.lit(False).alias("side")), F.struct(F.col("b").alias("group"), F.lit(True).alias("side"))))
-    outside = pairs.select(F.concat_ws("-", "a", "b").alias("block"), sides.alias("s")).select("block", "s.*")
-    outside = outside.join(classes.select("group", "class_id"), "group").select("block", "side", F.lit(True).alias("across"), "class_id")
-    return inside.unionByName(outside)
 
 
-def _linked(ids: np.ndarray, sides: np.ndarray, across: bool, sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _linked(sides: np.ndarray, across: bool, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which documents of a block are similar enough, as a matrix of truths."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -168,8 +173,9 @@ def _linked(ids: np.ndarray, sides: np.ndarray, across: bool, sets: list[np.ndar
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
     both = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    step = 4096
-    for first in range(0, int(place[-1]) + 1 if len(place) else 0, step):
+    columns = int(place[-1]) + 1 if len(place) else 0
+    step = min(4096, columns)
+    for first in range(0, columns, max(step, 1)):
         low, high = np.searchsorted(place, [first, first + step])
         has = np.zeros((len(sets), step), dtype=np.float32)
         has[owner[low:high], place[low:high] - first] = 1
@@ -182,15 +188,14 @@ def _linked(ids: np.ndarray, sides: np.ndarray, across: bool, sets: list[np.ndar
     return linked
 
 
-def _verified(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows (class_id, root, links): for each document of a block, the smallest one
     that it reaches inside the block and the number of documents it links to,
     copies counted."""
 
     def compare(rows: list[tuple]) -> list[tuple[int, int, int]]:
-        ids = np.array([r[0] for r in rows])
-        copies = np.array([r[3] for r in rows])
-        linked = _linked(ids, np.array([r[1] for r in rows]), rows[0][2], [r[4] for r in rows], percent)
+        ids, sides, copies = (np.array([r[k] for r in rows]) for k in range(3))
+        linked = _linked(sides, rows[0][3], [r[4] for r in rows], percent)
         links, roots = linked @ copies, ids.copy()
         while True:
             near = np.minimum(roots, np.where(linked, roots[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -198,38 +203,29 @@ def _verified(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 return [r for r in zip(ids.tolist(), roots.tolist(), links.tolist()) if r[2]]
             roots = near
 
+    def packed(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        columns = [pa.array(c, type=pa.int64()) for c in (zip(*found) if found else ([], [], []))]
+        return pa.RecordBatch.from_arrays(columns, names=["class_id", "root", "links"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
-
-        def packed(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            columns = [pa.array(c, type=pa.int64()) for c in (zip(*found) if found else ([], [], []))]
-            return pa.RecordBatch.from_arrays(columns, names=["class_id", "root", "links"])
-
-        for batch in batches:
+        for part in slices(batches, "text"):
             found = []
-            fields = (batch[c].to_pylist() for c in ("block", "class_id", "side", "across", "copies", "shingles"))
-            for block, *row, shingles in zip(*fields):
+            hashes, bounds = shingle_hashes(part["text"], width)
+            fields = (part[c].to_pylist() for c in ("block", "class_id", "side", "copies", "across"))
+            for begin, end, block, *row in zip(bounds[:-1], bounds[1:], *fields):
                 if block != current:
                     found += compare(rows) if len(rows) > 1 else []
                     current, rows = block, []
-                rows.append((*row, np.frombuffer(shingles, dtype=np.uint64)))
+                if not rows or rows[-1][0] != row[0]:  # else the table repeats this row
+                    rows.append((*row, np.unique(hashes[begin:end])))
             yield packed(found)
         yield packed(compare(rows) if len(rows) > 1 else [])
 
-    rows = blocks.join(sets, "class_id").repartition("block").sortWithinPartitions("block", "class_id")
+    rows = texts.repartition("block").sortWithinPartitions("block", "class_id")
     return rows.mapInArrow(run, "class_id long, root long, links long")
 
 
-def _full_sets(docs: DataFrame, width: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            hashes, bounds = shingle_hashes(part["text"], width)
-            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([part["class_id"], part["copies"], pa.array(sets, type=pa.binary())], names=["class_id", "copies", "shingles"])
-
-    return docs.select("class_id", "copies", "text").mapInArrow(run, "class_id long, copies long, shingles binary")
-
-
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of `docs` (doc_id, text): the size of its set of `width`-word
     shingles, its component (the smallest doc_id it reaches over links, itself
@@ -251,10 +247,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     members = staged(
         classes.select("class_id", "copies", *key).join(groups.select("key", "size", "group"), ["key", "size"]).drop("key"), "members"
     )
-    blocks = staged(_blocks(members, staged(_candidates(groups, percent), "candidates")), "blocks")
-    wanted = members.join(blocks.select("class_id").distinct(), "class_id", "left_semi").select("class_id", "copies")
-    texts = docs.join(wanted, docs["doc_id"] == wanted["class_id"]).dropDuplicates(["class_id"])
-    links = staged(_verified(blocks, _full_sets(texts, width), percent), "links")
+    candidates = staged(_candidates(groups, percent), "candidates")
+    edges = candidates.where("many").select("a", "b").union(_plausible(candidates.where("not many"), groups, percent))
+    blocks = staged(_blocks(members, edges), "blocks")
+    texts = docs.join(blocks, docs["doc_id"] == blocks["class_id"]).drop("doc_id")
+    links = staged(_verified(texts, width, percent), "links")
     roots = connected_components(links.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     found = classes.select("digest", "class_id", "copies").join(roots, F.col("class_id") == F.col("node"), "left")
     found = found.join(links.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
