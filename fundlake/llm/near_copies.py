@@ -31,9 +31,9 @@ from fundlake.llm.shingles import HASH_BITS, mix, shingle_hashes
 from fundlake.llm.tables import documents, staged
 
 #: Counters of the frequency sketch; its size does not depend on the corpus.
-SKETCH_CELLS = 1 << 21
+SKETCH_CELLS = 1 << 22
 #: Groups that share a shingle are paired up to this number, beyond it all are tied to the first.
-PAIRED_GROUPS = 4
+PAIRED_GROUPS = 32
 #: Documents and shingles that are compared at a time.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -41,28 +41,31 @@ _CELL = np.uint64(SKETCH_CELLS - 1)
 
 
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """For each cell of the sketch, how far it lies above the mean, in powers of
-    two: a byte per cell, summed over all documents."""
+    """For each cell of the sketch, how far it lies above the mean, in thirds of
+    powers of two: a byte per cell, summed over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(SKETCH_CELLS, dtype=np.int64)
+        cells = np.zeros(SKETCH_CELLS, dtype=np.uint32)
         for part in slices(batches, "text"):
             hashes, _ = shingle_hashes(part["text"], width)
-            cells += np.bincount((hashes & _CELL).astype(np.int64), minlength=SKETCH_CELLS)
+            np.add.at(cells, hashes & _CELL, np.uint32(1))
         for k, piece in enumerate(np.split(cells, 64)):
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([piece.tobytes()])], names=["piece", "cells"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(c.as_buffer(), dtype=np.int64) for batch in batches for c in batch["cells"])
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()])], names=["piece", "cells"])
+        total = np.zeros(SKETCH_CELLS // 64, dtype=np.float64)
+        for batch in batches:
+            for piece in batch["cells"]:
+                total += np.frombuffer(piece.as_buffer(), dtype=np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.astype(np.float32).tobytes()])], names=["piece", "cells"])
 
     schema = "piece long, cells binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("piece").applyInArrow(add, schema).collect()
-    cells = np.zeros((64, SKETCH_CELLS // 64), dtype=np.int64)
+    cells = np.zeros((64, SKETCH_CELLS // 64), dtype=np.float32)
     for row in rows:
-        cells[row["piece"]] = np.frombuffer(row["cells"], dtype=np.int64)
+        cells[row["piece"]] = np.frombuffer(row["cells"], dtype=np.float32)
     level = np.log2(np.maximum(cells.ravel() / max(cells.mean(), 1.0), 1.0))
-    return np.minimum(np.ceil(level), 31).astype(np.uint8)
+    return np.minimum(np.ceil(3 * level), 31).astype(np.uint8)
 
 
 def prefix_length(size: int, percent: int) -> int:
