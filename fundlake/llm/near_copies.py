@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from fundlake.llm.batches import slices
 from fundlake.llm.components import connected_components
 from fundlake.llm.shingles import HASH_BITS, mix, shingle_hashes
-from fundlake.llm.tables import documents, staged
+from fundlake.llm.tables import documents, rows_among, staged
 
 #: Counters of the frequency sketch; its size does not depend on the corpus.
 SKETCH_CELLS = 1 << 22
@@ -49,6 +49,7 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         for part in slices(batches, "text"):
             hashes, _ = shingle_hashes(part["text"], width)
             np.add.at(cells, hashes & _CELL, np.uint32(1))
+        cells = np.minimum(cells, 255).astype(np.uint8)  # more in one task counts as very frequent
         for k, piece in enumerate(np.split(cells, 64)):
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([piece.tobytes()])], names=["piece", "cells"])
 
@@ -56,7 +57,7 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         total = np.zeros(SKETCH_CELLS // 64, dtype=np.float64)
         for batch in batches:
             for piece in batch["cells"]:
-                total += np.frombuffer(piece.as_buffer(), dtype=np.uint32)
+                total += np.frombuffer(piece.as_buffer(), dtype=np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.astype(np.float32).tobytes()])], names=["piece", "cells"])
 
     schema = "piece long, cells binary"
@@ -139,8 +140,8 @@ def _plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.join(of("a"), "a").join(of("b"), "b")
     one, other = F.col("of_a.prefix"), F.col("of_b.prefix")
     end = F.least(F.element_at(one, -1), F.element_at(other, -1))
-    known = F.size(F.filter(one, lambda x: x <= end)) + F.size(F.filter(other, lambda x: x <= end))
-    apart = known - 2 * F.size(F.array_intersect(one, other))
+    known = F.size(F.filter(one, lambda x: x < end)) + F.size(F.filter(other, lambda x: x < end))
+    apart = known - 2 * F.size(F.filter(one, lambda x: F.array_contains(other, x)))
     sizes = F.col("of_a.size") + F.col("of_b.size")
     return pairs.where(apart * (100 + percent) <= sizes * (100 - percent)).select("a", "b")
 
@@ -253,7 +254,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     candidates = staged(_candidates(groups, percent), "candidates")
     edges = candidates.where("many").select("a", "b").union(_plausible(candidates.where("not many"), groups, percent))
     blocks = staged(_blocks(members, edges), "blocks")
-    texts = docs.join(blocks, docs["doc_id"] == blocks["class_id"]).drop("doc_id")
+    some = rows_among(docs, "doc_id", blocks.select("class_id"))
+    texts = some.join(blocks, some["doc_id"] == blocks["class_id"]).drop("doc_id")
     links = staged(_verified(texts, width, percent), "links")
     roots = connected_components(links.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     found = classes.select("digest", "class_id", "copies").join(roots, F.col("class_id") == F.col("node"), "left")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.session import new_work_dir
 
@@ -17,3 +22,30 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, purpose)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+#: Bits of the filter in rows_among; 2 MB, whatever the tables hold.
+FILTER_BITS = 1 << 24
+
+
+def rows_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` may be in the one column of `wanted`: all that are, and
+    some that only share a bit with one. A join that follows then shuffles few rows
+    instead of a whole table of texts."""
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    at = wanted.select(place(wanted.columns[0]).alias("at"))
+    words = at.groupBy(F.shiftright("at", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 32 as int))")))
+    bits = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    found = words.toPandas().to_numpy(dtype=np.int64)
+    bits[found[:, 0]] = found[:, 1].astype(np.uint32)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["at"].to_numpy()
+            hit = shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1
+            yield batch.filter(pa.array(hit.astype(bool))).select(names)
+
+    return rows.withColumn("at", place(key)).mapInArrow(run, rows.schema)

@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fundlake.llm.batches import with_columns
+from fundlake.llm.byte_bpe import SPLIT_PATTERN, PieceIds
 from fundlake.llm.tables import documents
 from fundlake.session import new_work_dir
 
@@ -35,11 +38,12 @@ SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("tok
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
+def _ids_of_pieces(definition: str) -> PieceIds:
+    """Packed ids by piece of text, each encoded by the library when first seen. The
+    tokenizer cuts texts by the same pattern and merges only inside a piece."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return PieceIds(lambda piece: array("i", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
@@ -51,9 +55,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        texts = [t or "" for t in part["text"].to_pylist()]
-        found = _tokenizer(shared.value).encode_batch(texts, add_special_tokens=False)
-        return [pa.array([[*e.ids, end_id] for e in found], type=pa.list_(pa.int32()))]
+        split = regex.compile(SPLIT_PATTERN).findall
+        ids, last = _ids_of_pieces(shared.value), array("i", [end_id]).tobytes()
+        packed = [b"".join(map(ids.__getitem__, split(t or ""))) + last for t in part["text"].to_pylist()]
+        bounds = np.cumsum([0, *map(len, packed)]) // 4
+        return [pa.ListArray.from_arrays(pa.array(bounds, type=pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))]
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     ranged = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
