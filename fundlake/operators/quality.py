@@ -110,12 +110,6 @@ def bar_checks(symbol: str = "symbol", code: str = "code", nav: bool = False) ->
     return checks
 
 
-def tag_rules(df: DataFrame, rules: Sequence[str], symbol: str = "symbol", code: str = "code",
-              out: str = "rule") -> DataFrame:
-    """Add a column naming the first rule each row fails (NULL when none)."""
-    return df.withColumn(out, first_failed_rule(rules, bar_checks(symbol, code)))
-
-
 def rule_counts(tagged: DataFrame, rules: Sequence[str], rule_col: str = "rule") -> list[Column]:
     """``count_if(rule = X)`` for every rule, as aggregate columns named in lower case."""
     return [F.count_if(F.col(rule_col) == F.lit(r)).cast("long").alias(r.lower()) for r in rules]

@@ -268,12 +268,11 @@ def stage_turnover(spark: SparkSession, bars: DataFrame, store: TableStore) -> s
 
 
 def read_staged_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged turnover file, skipping unreadable ones."""
+    """Every staged turnover file; one that cannot be read fails the job."""
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("amount", T.DoubleType()),
                            T.StructField("symbol", T.StringType())])
-    return (spark.read.option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "false")
-            .schema(schema).parquet(folder))
+    return (spark.read.schema(schema).parquet(folder))
 
 
 def turnover_backfill_job(spark: SparkSession, turnover_bars: DataFrame, store: TableStore) -> JobResult:

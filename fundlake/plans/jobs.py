@@ -197,7 +197,9 @@ def zero_turnover_count(spark: SparkSession, root: str) -> DataFrame:
 def rebuilt_store(spark: SparkSession, root: str) -> TableStore:
     """A store holding all six tables rebuilt from history, turnover patched."""
     store = fresh_store(spark, "rebuild")
-    run_history_backfill(spark, root, store)
+    failed = [f"{r.pipeline_name}: {r.error_message}" for r in run_history_backfill(spark, root, store) if not r.success]
+    if failed:
+        raise RuntimeError(f"the rebuild failed in {'; '.join(failed)}")
     B.turnover_backfill_job(spark, read_table(spark, root, "turnover_bars"), store)
     return store
 

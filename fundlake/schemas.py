@@ -42,7 +42,6 @@ class MarketRules:
     # A manual run on day d works on the latest open day in [d - 9, d].
     latest_day_window: int = 9
     # NAV pages hold this many rows.
-    nav_rows_per_page: int = 40
     # Default label of funds missing from the taxonomy ("unclassified").
     unclassified: str = "未分类"
 

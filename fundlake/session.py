@@ -66,6 +66,4 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root}/fundlake/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path

@@ -33,11 +33,15 @@ def _move_parts(spark: SparkSession, written: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
     src, fs = hadoop_path(spark, written)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/file_key=*/part-*.parquet")) or []:
         path = status.getPath()
         key = path.getParent().getName().split("=", 1)[1]
         key = jvm.java.net.URLDecoder.decode(key, "UTF-8")
-        fs.rename(path, jvm.org.apache.hadoop.fs.Path(f"{target}/{key}.parquet"))
+        # Raises when it fails, and replaces the file of an earlier export.
+        files.rename(path, jvm.org.apache.hadoop.fs.Path(f"{target}/{key}.parquet"), replace)
     remove_own_path(spark, written)
 
 
@@ -107,6 +111,9 @@ def export_metadata(spark: SparkSession, store: TableStore, out_dir: str) -> tup
     jvm = spark.sparkContext._jvm
     src, fs = hadoop_path(spark, written)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
     parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/part-*.parquet")) or []
     for status in parts:
         fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{target}/etf_metadata.parquet"))

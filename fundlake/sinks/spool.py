@@ -37,7 +37,9 @@ class Spool:
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
     def replay(self, table: str) -> DataFrame:
-        """Upsert every pending batch of a table in order; returns a report row per batch."""
+        """Upsert every pending batch of a table in order; returns a report row per
+        batch. The first failure ends the replay, so that no older batch can later
+        overwrite a newer one."""
         spark = self.store.spark
         done = {r[0] for r in self.store.finished_units(f"spool:{table}").collect()}
         schema = STORED_SCHEMAS[table]
@@ -53,6 +55,7 @@ class Spool:
                 rows.append((table, batch_id, n, "replayed"))
             except Exception as exc:
                 rows.append((table, batch_id, 0, f"kept: {type(exc).__name__}"))
+                break
         return spark.createDataFrame(rows, "table_name string, batch_id string, record_count bigint, "
                                            "status string")
 

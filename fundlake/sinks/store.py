@@ -64,8 +64,19 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        self.buckets = self._saved_buckets() or buckets
+
+    def _saved_buckets(self) -> int | None:
+        """The bucket count that the store was first written with; keys would be
+        stored twice if it changed."""
+        if not path_exists(self.spark, f"{self.root}/_buckets"):
+            return None
+        return self.spark.read.schema("buckets int").parquet(f"{self.root}/_buckets").first()[0]
+
+    def _save_buckets(self) -> None:
+        if not path_exists(self.spark, f"{self.root}/_buckets"):
+            rows = self.spark.createDataFrame([(self.buckets,)], "buckets int")
+            rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_buckets")
 
     # ------------------------------------------------------------ paths
     def path(self, table: str) -> str:
@@ -144,9 +155,11 @@ class TableStore:
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/month={m}/bucket={b}"))]
 
     def _write_partitions(self, df: DataFrame, table: str) -> None:
+        self._save_buckets()
         (df.repartition(*PARTITION_COLUMNS)
          .sortWithinPartitions("symbol", "date")
-         .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(self.path(table)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS).parquet(self.path(table)))
 
     def upsert(self, batch: DataFrame, table: str, keys=("date", "symbol"),
                replace_keys: DataFrame | None = None) -> int:
@@ -189,7 +202,14 @@ class TableStore:
             old = old.join(F.broadcast(touched_src.distinct()), list(PARTITION_COLUMNS), "left_semi")
             kept = old.join(drop_keys.distinct(), list(keys), "left_anti")
             merged = kept.unionByName(staged)
-            self._write_partitions(self.stage(merged, f"{staging}/merged"), table)
+            merged = self.stage(merged, f"{staging}/merged")
+            self._write_partitions(merged, table)
+            # A dynamic overwrite leaves partitions alone for which it has no rows.
+            filled = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
+            for month, bucket in set(existing) - filled:
+                empty = merged.drop(*PARTITION_COLUMNS).limit(0).coalesce(1)
+                (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .parquet(f"{self.path(table)}/month={month}/bucket={bucket}"))
             return count
         finally:
             remove_own_path(self.spark, staging)

@@ -26,26 +26,18 @@ from fundlake.sources.tables import read_table
 
 _BAR_LIST = T.ArrayType(T.ArrayType(T.StringType()))
 _ENTRY = T.StructType([T.StructField(k, _BAR_LIST) for k in ("day", "qfqday", "hfqday")])
-BAR_BODY = T.StructType([T.StructField("data", T.MapType(T.StringType(), _ENTRY))])
 
-# One NAV table row: a bare <td> holding a yyyy-MM-dd date, then unit and
-# accumulated NAV cells holding only digits and dots.
-NAV_ROW = (r"<tr>\s*<td>([0-9]{4}-[0-9]{2}-[0-9]{2})</td>\s*"
-           r"<td[^>]*>([0-9.]*)</td>\s*<td[^>]*>([0-9.]*)</td>")
 PAGES = r"pages:([0-9]+)"
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
 
 
-def _looks_like_json_object(body: Column) -> Column:
-    t = F.trim(body)
-    return t.startswith("{") & t.endswith("}")
-
-
 def bar_entry(body: Column, key: Column) -> Column:
-    """The ``data.<key>`` object of a bar response, NULL for any other shape."""
-    parsed = F.from_json(body, BAR_BODY)
-    return F.when(_looks_like_json_object(body), F.try_element_at(parsed["data"], key))
+    """The ``data.<key>`` object of a bar response, NULL for any other shape. Only
+    that object has to have the expected form, whatever lies beside it; a body that
+    is not JSON as a whole gives nothing."""
+    own = F.call_function("get_json_object", body, F.concat(F.lit("$.data['"), key, F.lit("']")))
+    return F.when(F.json_object_keys(body).isNotNull(), F.from_json(own, _ENTRY))
 
 
 def adjusted_list(entry: Column, adjust: Column) -> Column:
@@ -158,18 +150,19 @@ def decode_adjusted_closes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- NAV pages
 
 def nav_table_rows(body: Column) -> Column:
-    """Array of (date, nav, acc_nav) structs read from a NAV page; rows with
-    an empty number cell are skipped and a malformed number is NULL."""
-    dates = F.regexp_extract_all(body, F.lit(NAV_ROW), 1)
-    navs = F.regexp_extract_all(body, F.lit(NAV_ROW), 2)
-    accs = F.regexp_extract_all(body, F.lit(NAV_ROW), 3)
-    zipped = F.arrays_zip(dates.alias("d"), navs.alias("n"), accs.alias("a"))
-    kept = F.filter(zipped, lambda r: (r["n"] != "") & (r["a"] != "") & iso_date(r["d"]).isNotNull())
+    """Array of (date, nav, acc_nav) structs read from a NAV page: the page is cut
+    into table rows and each row into cells. A row counts when its first cell is a
+    date and the next two hold a number's characters; a malformed number is NULL."""
+    table_rows = F.slice(F.split(body, "<tr>"), 2, 1_000_000)
+    cells = F.transform(table_rows, lambda r: F.transform(
+        F.slice(F.split(r, "</td>", 4), 1, 3), lambda c: F.split(F.ltrim(c), ">", 2)))
+    read = F.transform(F.filter(cells, lambda r: F.size(r) == 3), lambda r: F.struct(
+        F.when((r[0][0] == "<td") & (F.length(r[0][1]) == 10), iso_date(r[0][1])).alias("date"),
+        r[1][1].alias("nav"), r[2][1].alias("acc_nav")))
+    filled = lambda text: (text != "") & (F.translate(text, "0123456789.", "") == "")
+    kept = F.filter(read, lambda r: r["date"].isNotNull() & filled(r["nav"]) & filled(r["acc_nav"]))
     return F.transform(kept, lambda r: F.struct(
-        iso_date(r["d"]).alias("date"),
-        text_to_double(r["n"]).alias("nav"),
-        text_to_double(r["a"]).alias("acc_nav"),
-    ))
+        r["date"].alias("date"), text_to_double(r["nav"]).alias("nav"), text_to_double(r["acc_nav"]).alias("acc_nav")))
 
 
 def extract_nav_rows_from(payloads: DataFrame) -> DataFrame:
