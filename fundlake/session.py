@@ -8,7 +8,6 @@ state with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
