@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,6 +30,13 @@ from fundlake.llm.tables import documents
 #: How vocabularies of this family cut a text; merges stay inside one piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Characters that stand together, with the space before them, or white space. The split
+#: pattern always cuts between such runs and never looks beyond one, so ids can be
+#: remembered by run, and few runs need the slower pattern.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_RUNS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
+_PIECES = regex.compile(SPLIT_PATTERN).findall
+
 #: Byte b is written as the character FIRST_CHARACTER + b: none is white space.
 FIRST_CHARACTER = 0x100
 _TO_CHARACTER = {b: chr(FIRST_CHARACTER + b) for b in range(256)}
@@ -77,19 +86,25 @@ def sentencepiece_model(entries: list[bytes]) -> bytes:
     return pieces + unknown + trainer + _field(3, _field(1, "identity") + _field(3, 0) + _field(4, 0) + _field(5, 0))
 
 
-class PieceIds(dict):
-    """Packed ids of pieces of text, remembered up to a fixed number of pieces."""
+class RememberedIds(dict):
+    """Packed ids by run of text, put together from those of its pieces. `encode_piece`
+    is asked when a piece is first seen; up to a fixed number of short runs and pieces
+    is remembered."""
 
-    def __init__(self, encode, most: int = 500_000):
+    def __init__(self, encode_piece: Callable[[str], bytes], most: int = 1_000_000):
         super().__init__()
-        self._encode, self._most = encode, most
+        self._encode_piece, self._most = encode_piece, most
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
-        if len(self) < self._most and len(piece) < 100:
-            self[piece] = ids
+    def __missing__(self, run: str) -> bytes:
+        pieces = _PIECES(run)
+        ids = self._encode_piece(run) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        if len(self) < self._most and len(run) < 50:
+            self[run] = ids
         return ids
 
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _RUNS(text)))
+
 
 class ByteBpe:
     """Encodes texts to packed little-endian 32-bit ids, and ids back to bytes."""
@@ -98,8 +113,7 @@ class ByteBpe:
         self.entries = parse_vocabulary(vocabulary)
         self._rank = {e: rank for rank, e in enumerate(self.entries)}
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.entries))
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._ids = PieceIds(self._encode_piece)
+        self.encode = RememberedIds(self._encode_piece).of_text
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -108,9 +122,6 @@ class ByteBpe:
         ids = self._model.encode(_characters(data)) if rank is None else [rank]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._ids.__getitem__, self._pieces(text)))
-
     def decode(self, ids: bytes) -> bytes:
         """The inverse mapping of the vocabulary."""
         return b"".join(map(self.entries.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

@@ -16,14 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from fundlake.llm.batches import with_columns
-from fundlake.llm.byte_bpe import SPLIT_PATTERN, PieceIds
+from fundlake.llm.byte_bpe import RememberedIds
 from fundlake.llm.tables import documents
 from fundlake.session import new_work_dir
 
@@ -37,13 +36,23 @@ ORC_OPTIONS = {
 SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
 
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in
+#: order, as the characters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_WRITTEN_AS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 @lru_cache(maxsize=2)
-def _ids_of_pieces(definition: str) -> PieceIds:
-    """Packed ids by piece of text, each encoded by the library when first seen. The
-    tokenizer cuts texts by the same pattern and merges only inside a piece."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return PieceIds(lambda piece: array("i", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+def _remembered_ids(definition: str) -> RememberedIds:
+    """Packed ids by run of text, for one Python worker. The library's merge model gets
+    each piece when it is first seen: the tokenizer cuts texts by the same pattern, and
+    merges only inside a piece."""
+    merged = Tokenizer.from_str(definition).model.tokenize
+
+    def encode(piece: str) -> bytes:
+        return array("i", [token.id for token in merged(piece.encode().decode("latin-1").translate(_WRITTEN_AS))]).tobytes()
+
+    return RememberedIds(encode)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
@@ -55,9 +64,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        split = regex.compile(SPLIT_PATTERN).findall
-        ids, last = _ids_of_pieces(shared.value), array("i", [end_id]).tobytes()
-        packed = [b"".join(map(ids.__getitem__, split(t or ""))) + last for t in part["text"].to_pylist()]
+        encoded, last = _remembered_ids(shared.value).of_text, array("i", [end_id]).tobytes()
+        packed = [encoded(t or "") + last for t in part["text"].to_pylist()]
         bounds = np.cumsum([0, *map(len, packed)]) // 4
         return [pa.ListArray.from_arrays(pa.array(bounds, type=pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))]
 
