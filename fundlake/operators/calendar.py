@@ -42,6 +42,11 @@ def open_days(calendar: DataFrame) -> DataFrame:
     return calendar.where(F.col("is_open")).select("date")
 
 
+def numbered_open_days(calendar: DataFrame) -> DataFrame:
+    """(date, number): open days counted from 1, so that neighbours differ by one."""
+    return open_days(calendar).withColumn("number", F.row_number().over(Window.orderBy("date")))
+
+
 def is_open_day(calendar: DataFrame, day: dt.date) -> bool:
     """Whether one day is open for trading (a one-row lookup)."""
     return calendar.where((F.col("date") == F.lit(day)) & F.col("is_open")).limit(1).count() > 0

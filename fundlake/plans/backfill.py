@@ -10,6 +10,7 @@ batch is written; a restarted job skips finished funds.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
@@ -57,6 +58,17 @@ def _pending(units: DataFrame, store: TableStore, job: str, col: str = "code") -
     return units.join(done, col, "left_anti")
 
 
+def complete_bar_codes(payloads: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Funds whose bar history landed completely: every requested range has, for
+    each kind of closes (``""`` raw, ``qfq``, ``hfq``), a response that did not fail."""
+    asked = payloads.where((F.col("dataset") == "etf_bars") & F.coalesce("adjust", F.lit("")).isin(*kinds))
+    kind = F.when(F.col("outcome") != P.FAILED, F.coalesce("adjust", F.lit("")))
+    ranges = P.request_outcomes(asked).groupBy("code", "start_date", "end_date").agg(
+        F.count_distinct(kind).alias("landed"))
+    return ranges.groupBy("code").agg(F.min("landed").alias("landed")).where(
+        F.col("landed") == len(kinds)).select("code")
+
+
 # ---------------------------------------------------------------- fund bars
 
 def etf_daily_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,9 +92,13 @@ def etf_daily_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return standardize_etf_bars(survivors), counts
 
 
+def _history(payloads: DataFrame) -> DataFrame:
+    return payloads.where(F.col("start_date") < F.col("end_date"))
+
+
 def history_bar_rows(payloads: DataFrame) -> DataFrame:
     """Decoded bars of multi-day (history) requests."""
-    return P.decode_etf_bars_from(payloads.where(F.col("start_date") < F.col("end_date")))
+    return P.decode_etf_bars_from(_history(payloads))
 
 
 def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: TableStore) -> JobResult:
@@ -91,8 +107,9 @@ def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: Tabl
     decoded = history_bar_rows(payloads).withColumn(
         "bucket", symbol_bucket(symbol_from_code(F.col("code")), store.buckets))
     staged, folder = _stage(spark, decoded, store, "etf_daily_decoded")
-    written = skipped = dropped = 0
+    run_id, written = uuid.uuid4().hex, 0
     try:
+        complete, cfolder = _stage(spark, complete_bar_codes(_history(payloads), ("",)), store, "complete")
         todo = _pending(staged.select("code", "bucket").distinct(), store, "etf_daily")
         skipped = staged.select("code").distinct().count() - todo.count()
         for b in range(store.buckets):
@@ -100,9 +117,10 @@ def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: Tabl
             batch = staged.where(F.col("bucket") == b).join(batch_codes, "code", "left_semi").drop("bucket")
             rows, counts = etf_daily_rows(batch)
             written += store.upsert(rows, "etf_daily")
-            store.append_report("etf_daily_rules", counts)
-            store.mark_done("etf_daily", batch_codes, "code")
-        dropped = store.report("etf_daily_rules", _rule_report_schema()).agg(
+            store.append_report("etf_daily_rules", counts.withColumn("run_id", F.lit(run_id)))
+            store.mark_done("etf_daily", batch_codes.join(complete, "code", "left_semi"), "code")
+        remove_own_path(spark, cfolder)
+        dropped = store.report("etf_daily_rules", _rule_report_schema()).where(F.col("run_id") == run_id).agg(
             F.sum(F.col("input_count") - F.col("pass_count"))).first()[0] or 0
     finally:
         remove_own_path(spark, folder)
@@ -114,7 +132,7 @@ def _rule_report_schema():
     from pyspark.sql import types as T
     fields = [T.StructField("code", T.StringType()), T.StructField("input_count", T.LongType()),
               T.StructField("pass_count", T.LongType())]
-    fields += [T.StructField(r.lower(), T.LongType()) for r in BAR_RULES]
+    fields += [T.StructField(r.lower(), T.LongType()) for r in BAR_RULES] + [T.StructField("run_id", T.StringType())]
     return T.StructType(fields)
 
 
@@ -170,12 +188,14 @@ def backfill_adjust_factor_job(spark: SparkSession, payloads: DataFrame, store:
     staged, folder = _stage(spark, closes, store, "adjust_closes")
     written = 0
     try:
+        complete, cfolder = _stage(spark, complete_bar_codes(payloads, ("", "qfq", "hfq")), store, "complete")
         todo = _pending(staged.select("code", "bucket").distinct(), store, "adjust_factor")
         for b in range(store.buckets):
             codes = todo.where(F.col("bucket") == b).select("code")
             batch = staged.where(F.col("bucket") == b).join(codes, "code", "left_semi").drop("bucket")
             written += store.upsert(adjust_factor_rows(batch), "adjust_factor")
-            store.mark_done("adjust_factor", codes, "code")
+            store.mark_done("adjust_factor", codes.join(complete, "code", "left_semi"), "code")
+        remove_own_path(spark, cfolder)
     finally:
         remove_own_path(spark, folder)
     return JobResult("backfill_adjust_factor", "adjust_factor", True, written,
@@ -235,6 +255,30 @@ def etf_premium_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return premium_rate(etf_daily_rebuild(spark, root), etf_nav_rebuild(spark, root))
 
 
+# ---------------------------------------------------------------- date range
+
+def rebuild_range(spark: SparkSession, payloads: DataFrame, store: TableStore,
+                  start: dt.date, end: dt.date) -> dict[str, DataFrame]:
+    """Rebuild the five dated tables from ``start`` to ``end``, both included, as if
+    nothing had landed for other days; stored rows of other days stay. Returns the
+    rebuilt rows by table, read from a folder of the store that keeps them."""
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("date").between(F.lit(start), F.lit(end)))
+
+    plans = {
+        "etf_daily": lambda done: etf_daily_rows(within(history_bar_rows(payloads)))[0],
+        "index_daily": lambda done: index_daily_rows(within(P.decode_index_bars_from(payloads))),
+        "adjust_factor": lambda done: adjust_factor_rows(within(P.decode_adjusted_closes_from(payloads))),
+        "etf_nav": lambda done: etf_nav_rows(within(P.extract_nav_rows_from(payloads))),
+        "etf_premium": lambda done: premium_rate(done["etf_daily"], done["etf_nav"]),
+    }
+    run, rebuilt = uuid.uuid4().hex, {}
+    for table, plan in plans.items():
+        rebuilt[table] = store.stage(plan(rebuilt), f"{store.root}/_range/{run}/{table}")
+        store.upsert(rebuilt[table], table)
+    return rebuilt
+
+
 # ---------------------------------------------------------------- metadata
 
 def metadata_refresh_job(spark: SparkSession, master: DataFrame, taxonomy: DataFrame,

@@ -57,7 +57,8 @@ def previous_open_day(calendar: DataFrame, day: dt.date) -> dt.date | None:
 
 def parse_deliveries(quotes: DataFrame) -> DataFrame:
     """Deliveries with their parsed trade date and normalized symbol; the
-    delivered symbol and date texts are kept for the quarantine."""
+    delivered symbol and date texts are kept for the quarantine. Deliveries without
+    a usable symbol stay, so that a rule can reject them."""
     return quotes.select(
         "ingest_seq",
         F.col("date"),
@@ -65,7 +66,7 @@ def parse_deliveries(quotes: DataFrame) -> DataFrame:
         trade_date(F.col("date")).alias("trade_date"),
         fund_symbol(F.col("symbol")).alias("key_symbol"),
         *[F.col(c).alias(c) for c in BAR_VALUES if c not in ("date", "symbol")],
-    ).where(F.col("trade_date").isNotNull() & F.col("key_symbol").isNotNull())
+    ).where(F.col("trade_date").isNotNull())
 
 
 # Deliveries are spread over this many salts in the previous-close join.
@@ -73,7 +74,7 @@ PREV_CLOSE_SALTS = 8
 
 
 def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | None = None,
-                      salts: int = PREV_CLOSE_SALTS) -> DataFrame:
+                      salts: int = PREV_CLOSE_SALTS, only: DataFrame | None = None) -> DataFrame:
     """Deliveries of open days with filled previous close and change, each
     tagged with the first rule (C1..C7, V1) it fails.
 
@@ -83,13 +84,14 @@ def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | Non
     is therefore salted: each delivery gets a salt from a hash of its
     ``ingest_seq`` (stable when a task is retried) and the lookup row is
     replicated once per salt, so a hot fund-day is split over ``salts``
-    tasks."""
+    tasks. With ``only``, those deliveries alone are judged, and ``quotes``
+    serves the lookup."""
     parsed = parse_deliveries(quotes)
     prev_day = previous_open_day(calendar, day) if day is not None else None
     parsed = parsed.where(_day_filter(F.col("trade_date"), day, prev_day))
 
     last_close = keep_latest(
-        parsed.select("trade_date", "key_symbol", "ingest_seq", "close"),
+        parsed.where(F.col("key_symbol").isNotNull()).select("trade_date", "key_symbol", "ingest_seq", "close"),
         ["trade_date", "key_symbol"],
     ).select(
         F.col("trade_date").alias("prev_date"),
@@ -98,7 +100,8 @@ def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | Non
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     days = F.broadcast(_trading_days(calendar).withColumnRenamed("date", "trade_date"))
-    current = (parsed.where(_day_filter(F.col("trade_date"), day)).join(days, "trade_date", "inner")
+    judged = parsed if only is None else parse_deliveries(only)
+    current = (judged.where(_day_filter(F.col("trade_date"), day)).join(days, "trade_date", "inner")
                .withColumn("salt", F.pmod(F.xxhash64("ingest_seq"), F.lit(salts)).cast("int")))
     current = current.join(last_close, ["prev_date", "key_symbol", "salt"], "left").drop("salt")
 
@@ -140,15 +143,17 @@ def bars_from_judged(judged: DataFrame, turnover: DataFrame) -> DataFrame:
     fund-day, standardized, with turnover attached."""
     survivors = judged.where(F.col("rule").isNull()).select(
         F.col("trade_date").alias("date"), F.col("key_symbol").alias("symbol"), "ingest_seq",
-        *[c for c in BAR_VALUES])
+        *[c for c in BAR_VALUES if c != "is_st"], st_flag(F.col("is_st")).alias("is_st")
+    ).where(F.col("symbol").isNotNull())
     latest = keep_latest(survivors, ["date", "symbol"], "ingest_seq")
     standard = standardize_etf_bars(latest)
     return attach_turnover(standard, turnover_history(turnover)).select(*standard.columns)
 
 
-def rejected_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """Quarantine records of the deliveries a daily run drops."""
-    return quarantine_records(judged_deliveries(quotes, calendar, day))
+def rejected_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | None = None,
+                        only: DataFrame | None = None) -> DataFrame:
+    """Quarantine records of the deliveries a daily run drops, or of those in ``only``."""
+    return quarantine_records(judged_deliveries(quotes, calendar, day, only=only))
 
 
 def default_run_date(spark: SparkSession, root: str) -> dt.date:

@@ -28,7 +28,7 @@ from fundlake.plans.turnover import turnover_history
 from fundlake.schemas import RUN_RESULTS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export as X
-from fundlake.sinks.spool import Spool
+from fundlake.sinks.spool import Spool, write_or_spool
 from fundlake.sinks.store import TableStore, remove_own_path
 from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
@@ -90,10 +90,31 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
 def resume_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Restart a history backfill from an existing progress log: finished
     funds are skipped and the rest are rebuilt. Returns the run results."""
+    return results_frame(spark, run_history_backfill(spark, root, interrupted_store(spark, root)), None)
+
+
+def interrupted_store(spark: SparkSession, root: str) -> TableStore:
+    """A store as an interrupted backfill left it: the rows of the funds that the
+    progress log calls finished, and the log."""
     store = fresh_store(spark, "resume")
-    store.seed_progress(read_table(spark, root, "backfill_progress"))
-    results = run_history_backfill(spark, root, store)
-    return results_frame(spark, results, None)
+    progress, payloads = read_table(spark, root, "backfill_progress"), read_table(spark, root, "vendor_payloads")
+    for unit, job in (("etf_daily", B.backfill_etf_daily_job), ("adjust_factor", B.backfill_adjust_factor_job),
+                      ("etf_nav", B.backfill_etf_nav_job)):
+        finished = _ProgressView(progress).finished(unit).withColumnRenamed("unit", "code")
+        job(spark, payloads.join(finished, "code", "left_semi"), store)
+    store.seed_progress(progress)
+    return store
+
+
+def backfill_date_range(spark: SparkSession, root: str, start: dt.date = dt.date(2023, 7, 1),
+                        end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Rebuild the dated tables for some days only; per table and symbol, the number
+    of rebuilt rows and the days they span."""
+    rebuilt = B.rebuild_range(spark, read_table(spark, root, "vendor_payloads"), fresh_store(spark, "range"), start, end)
+    return union_batches(*[
+        rows.groupBy(F.lit(table).alias("table_name"), "symbol").agg(
+            F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        for table, rows in rebuilt.items()])
 
 
 def pending_units(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +296,7 @@ def _daily_etf(spark, root, store, day, judged, cal, t0) -> B.JobResult:
     store.append_report("daily_rules", counts)
     n_rejected = int(counts.select(F.col("input_count") - F.col("pass_count")).first()[0])
     store.quarantine(quarantine_records(judged))
-    n = store.upsert(D.bars_from_judged(judged, read_table(spark, root, "turnover_bars")), "etf_daily")
+    n = write_or_spool(store, D.bars_from_judged(judged, read_table(spark, root, "turnover_bars")), "etf_daily")
     if n == 0 and is_open_day(cal, day):
         return B.JobResult("etf_daily", "etf_daily", False, 0, drop_count=n_rejected,
                            error_message="no delivery survived the quality rules", elapsed_seconds=time.time() - t0)
@@ -287,7 +308,7 @@ def daily_index_job(spark: SparkSession, root: str, store: TableStore, day: dt.d
     t0 = time.time()
     cal = read_table(spark, root, "trade_calendar")
     rows = D.index_rows(read_table(spark, root, "index_bars"), read_table(spark, root, "tracked_indices"), cal, day)
-    n = store.upsert(rows, "index_daily")
+    n = write_or_spool(store, rows, "index_daily")
     if n == 0 and is_open_day(cal, day):
         return B.JobResult("index_daily", "index_daily", False, 0,
                            error_message="no delivery survived the quality rules", elapsed_seconds=time.time() - t0)
@@ -298,7 +319,7 @@ def daily_factor_job(spark: SparkSession, root: str, store: TableStore, day: dt.
     """Adjustment factors of one date; an empty result is a success."""
     t0 = time.time()
     closes = P.decode_adjusted_closes_from(read_table(spark, root, "vendor_payloads"))
-    n = store.upsert(daily_factor_rows(closes, read_table(spark, root, "trade_calendar"), day), "adjust_factor")
+    n = write_or_spool(store, daily_factor_rows(closes, read_table(spark, root, "trade_calendar"), day), "adjust_factor")
     return B.JobResult("adjust_factor", "adjust_factor", True, n, elapsed_seconds=time.time() - t0)
 
 
@@ -306,7 +327,7 @@ def daily_nav_job(spark: SparkSession, root: str, store: TableStore, day: dt.dat
     """NAV of one date; an empty result is a success."""
     t0 = time.time()
     rows = D.nav_rows(read_table(spark, root, "nav_quotes"), read_table(spark, root, "trade_calendar"), day)
-    n = store.upsert(rows, "etf_nav")
+    n = write_or_spool(store, rows, "etf_nav")
     return B.JobResult("etf_nav", "etf_nav", True, n, elapsed_seconds=time.time() - t0)
 
 
@@ -316,7 +337,7 @@ def daily_premium_job(spark: SparkSession, store: TableStore, day: dt.date) -> B
     t0 = time.time()
     nxt = day + dt.timedelta(days=1)
     rows = premium_of(store.read("etf_daily", day, nxt), store.read("etf_nav", day, nxt))
-    n = store.upsert(rows, "etf_premium")
+    n = write_or_spool(store, rows, "etf_premium")
     return B.JobResult("etf_premium", "etf_premium", True, n, elapsed_seconds=time.time() - t0)
 
 
@@ -325,8 +346,11 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
     """Refresh all six tables for one trading date and export them.
 
     Each pipeline runs on its own: a failure is recorded in its result row
-    and the others still run. Rejected deliveries go to the quarantine."""
+    and the others still run. Rejected deliveries go to the quarantine. Batches
+    that an earlier run could not write are replayed first."""
     store.create_tables()
+    for table in ("etf_daily", "index_daily", "adjust_factor", "etf_nav", "etf_premium"):
+        Spool(store).replay(table)
     results = [
         _guard("etf_daily", "etf_daily", lambda: daily_etf_job(spark, root, store, day)),
         _guard("index_daily", "index_daily", lambda: daily_index_job(spark, root, store, day)),
@@ -351,12 +375,14 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
 
 def _single_pipeline(spark: SparkSession, root: str, day: dt.date | None, table: str, jobs) -> DataFrame:
     """Run one or more daily pipelines for a date into a fresh store, record
-    their results and return the stored rows of ``table``."""
+    their results and return the stored rows of ``table``; a failed one raises."""
     day = day or D.default_run_date(spark, root)
     store = fresh_store(spark, table)
     store.create_tables()
     results = [job(store, day) for job in jobs]
     store.record_run(results_frame(spark, results, day))
+    if failed := [f"{r.pipeline_name}: {r.error_message}" for r in results if not r.success]:
+        raise RuntimeError("; ".join(failed))
     return store.read(table)
 
 

@@ -36,17 +36,20 @@ class Spool:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def pending(self, table: str) -> list[str]:
+        """Saved batches of a table that were not replayed yet, oldest first."""
+        saved = self._ids(table)
+        done = {r[0] for r in self.store.finished_units(f"spool:{table}").collect()} if saved else set()
+        return [batch for batch in saved if batch not in done]
+
     def replay(self, table: str) -> DataFrame:
         """Upsert every pending batch of a table in order; returns a report row per
         batch. The first failure ends the replay, so that no older batch can later
         overwrite a newer one."""
         spark = self.store.spark
-        done = {r[0] for r in self.store.finished_units(f"spool:{table}").collect()}
         schema = STORED_SCHEMAS[table]
         rows = []
-        for batch_id in self._ids(table):
-            if batch_id in done:
-                continue
+        for batch_id in self.pending(table):
             try:
                 batch = spark.read.schema(schema).parquet(f"{self.root}/{table}/{batch_id}")
                 keys = ("symbol",) if table == "etf_metadata" else ("date", "symbol")
@@ -60,10 +63,15 @@ class Spool:
                                            "status string")
 
 
-def write_or_spool(store: TableStore, spool: Spool, batch: DataFrame, table: str) -> int:
-    """Upsert a batch; when the write fails, save it to the spool instead."""
+def write_or_spool(store: TableStore, batch: DataFrame, table: str) -> int:
+    """Upsert a batch. If the write fails, or older batches of the table still wait,
+    the batch is saved for a later replay, and the failure is raised."""
+    spool = Spool(store)
+    if spool.pending(table):
+        spool.save(table, batch)
+        raise RuntimeError(f"{table}: saved behind older batches that are not written yet")
     try:
         return store.upsert(batch, table)
     except Exception:
         spool.save(table, batch)
-        return 0
+        raise
