@@ -59,9 +59,9 @@ def _pending(units: DataFrame, store: TableStore, job: str, col: str = "code") -
 
 
 def complete_bar_codes(payloads: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Funds whose bar history landed completely: every requested range has, for
+    """Funds whose bar history landed completely: every range of days asked for has, for
     each kind of closes (``""`` raw, ``qfq``, ``hfq``), a response that did not fail."""
-    asked = payloads.where((F.col("dataset") == "etf_bars") & F.coalesce("adjust", F.lit("")).isin(*kinds))
+    asked = _history(payloads).where((F.col("dataset") == "etf_bars") & F.coalesce("adjust", F.lit("")).isin(*kinds))
     kind = F.when(F.col("outcome") != P.FAILED, F.coalesce("adjust", F.lit("")))
     ranges = P.request_outcomes(asked).groupBy("code", "start_date", "end_date").agg(
         F.count_distinct(kind).alias("landed"))
@@ -109,7 +109,7 @@ def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: Tabl
     staged, folder = _stage(spark, decoded, store, "etf_daily_decoded")
     run_id, written = uuid.uuid4().hex, 0
     try:
-        complete, cfolder = _stage(spark, complete_bar_codes(_history(payloads), ("",)), store, "complete")
+        complete, cfolder = _stage(spark, complete_bar_codes(payloads, ("",)), store, "complete")
         todo = _pending(staged.select("code", "bucket").distinct(), store, "etf_daily")
         skipped = staged.select("code").distinct().count() - todo.count()
         for b in range(store.buckets):

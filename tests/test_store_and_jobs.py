@@ -141,3 +141,14 @@ def test_turnover_patch_reports_changes(spark, sf0001):
     row = store.report("turnover_patch", schema).first()
     assert row["changed_rows"] == result.record_count
     assert row["zero_count"] == B.zero_turnover(store.read("etf_daily")).first()["zero_count"]
+
+
+def test_failed_year_keeps_a_fund_unfinished(spark, sf0001):
+    payloads = read_table(spark, sf0001, "vendor_payloads")
+    code = payloads.where("dataset = 'etf_bars'").agg({"code": "min"}).first()[0]
+    failed = (F.col("code") == code) & (F.year("start_date") == 2023) & (F.col("adjust") == "qfq")
+    broken = payloads.withColumn("status", F.when(failed, 500).otherwise(F.col("status")).cast(payloads.schema["status"].dataType))
+    whole = {r[0] for r in B.complete_bar_codes(payloads, ("", "qfq", "hfq")).collect()}
+    assert code in whole
+    assert {r[0] for r in B.complete_bar_codes(broken, ("", "qfq", "hfq")).collect()} == whole - {code}
+    assert code in {r[0] for r in B.complete_bar_codes(broken, ("",)).collect()}
