@@ -70,20 +70,25 @@ def lag_returns(bars: DataFrame, key: str = "symbol", date_col: str = "date") ->
         "pct_chg", pct_change(F.col("close"), F.col("preclose")))
 
 
+def premium_percent(close: Column, nav: Column) -> Column:
+    """``rnd((close / nav - 1) * 100, 4)``; NULL when not finite or beyond the sanity bound."""
+    rate = finite_or_null(rnd((F.try_divide(close, nav) - F.lit(1.0)) * F.lit(100.0), 4))
+    return F.when(F.abs(rate) <= F.lit(RULES.max_abs_premium), rate)
+
+
 def premium_rate(bars: DataFrame, nav: DataFrame) -> DataFrame:
     """Premium or discount of close to NAV, in percent.
 
     Inner join on (date, symbol); needs a close and a positive NAV;
-    ``rnd((close / nav - 1) * 100, 4)``; keeps finite values with absolute
-    value at most the sanity bound, after rounding.
+    see :func:`premium_percent`. Days without a rate are left out.
     """
     b = bars.select("date", "symbol", nan_to_null(F.col("close")).alias("close"))
     n = nav.select("date", "symbol", nan_to_null(F.col("nav")).alias("nav"))
     joined = b.join(n, ["date", "symbol"], "inner").where(
         F.col("close").isNotNull() & (F.col("nav") > 0))
-    rate = finite_or_null(rnd((F.try_divide(F.col("close"), F.col("nav")) - F.lit(1.0)) * F.lit(100.0), 4))
+    rate = premium_percent(F.col("close"), F.col("nav"))
     return joined.select("date", "symbol", "close", "nav", rate.alias("premium_rate")).where(
-        F.col("premium_rate").isNotNull() & (F.abs(F.col("premium_rate")) <= F.lit(RULES.max_abs_premium)))
+        F.col("premium_rate").isNotNull())
 
 
 def factor_ratio(adjusted: Column, raw: Column) -> Column:

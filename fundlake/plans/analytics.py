@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import pct_change, rnd
+from fundlake.functions.columns import fund_symbol, pct_change, rnd
+from fundlake.operators.market import premium_percent
 from fundlake.plans import daily as D
+from fundlake.plans.quotes import tag_deliveries
 from fundlake.plans.reference import metadata_rows
+from fundlake.sources.tables import read_table
 
 
 def index_symbol_of_tracking(tracking: F.Column) -> F.Column:
@@ -47,3 +50,35 @@ def tracking_difference(spark: SparkSession, root: str) -> DataFrame:
     the index its taxonomy entry tracks, over the stored fund and index bars."""
     return tracking_difference_of(D.all_fund_bars(spark, root), D.all_index_bars(spark, root),
                                   metadata_rows(spark, root))
+
+
+def premiums_as_seen(quotes: DataFrame, navs: DataFrame) -> DataFrame:
+    """Premium of every quote (ingest_seq, date, symbol, close, landed_at) to the
+    latest-dated NAV (date, symbol, ingest_seq, nav, landed_at) that had landed by then.
+
+    Quotes are many, fund-days few: for each fund-day the NAV known at its first quote
+    and the better ones that landed before its last quote are found once, and every
+    quote picks among these."""
+    days = quotes.groupBy("date", "symbol").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    version = F.struct(F.col("date").alias("nav_date"), "ingest_seq", "nav", "landed_at").alias("version")
+    landed = F.col("version.landed_at")
+    known = days.join(navs.select("symbol", version), "symbol").where(
+        (F.col("version.nav_date") <= F.col("date")) & (landed <= F.col("last")))
+    known = known.groupBy("date", "symbol").agg(
+        F.max(F.when(landed <= F.col("first"), F.col("version"))).alias("opening"),
+        F.collect_list(F.when(landed > F.col("first"), F.col("version"))).alias("later"))
+    better = F.filter("later", lambda v: F.col("opening").isNull() | (v > F.col("opening")))
+    known = known.select("date", "symbol", F.array_compact(F.concat(F.array("opening"), better)).alias("versions"))
+    seen = quotes.join(known, ["date", "symbol"]).withColumn(
+        "seen", F.array_max(F.filter("versions", lambda v: v["landed_at"] <= F.col("landed_at"))))
+    return seen.select(
+        "ingest_seq", "date", "symbol", "close", F.col("seen.nav_date").alias("nav_date"), F.col("seen.nav").alias("nav"),
+        premium_percent(F.col("close"), F.col("seen.nav")).alias("premium_rate"),
+    ).where(F.col("premium_rate").isNotNull())
+
+
+def live_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Premium of every sound quote delivery to the newest NAV known when it landed."""
+    quotes = tag_deliveries(read_table(spark, root, "quote_bars")).where(F.col("rule").isNull()).select(
+        "ingest_seq", F.col("trade_date").alias("date"), fund_symbol(F.col("symbol")).alias("symbol"), "close", "landed_at")
+    return premiums_as_seen(quotes, D.sound_navs(read_table(spark, root, "nav_quotes"), "landed_at"))

@@ -319,6 +319,29 @@ def read_staged_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return (spark.read.schema(schema).parquet(folder))
 
 
+def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, store: TableStore) -> DataFrame:
+    """Stage the turnover history of every fund in ``funds`` (code) that the progress
+    log does not call finished, then mark these funds finished. Returns a row for each:
+    whether it had any history, its number of rows and the days they span.
+
+    A fund's staged rows have a folder of their own, which a repeated run replaces, so
+    a run that stopped before the marks leaves nothing twice."""
+    run = f"{store.root}/_turnover_fetch/{uuid.uuid4().hex}"
+    folder = f"{store.root}/_turnover_history"
+    todo = store.stage(_pending(funds.select("code").distinct(), store, "turnover_fetch"), f"{run}/todo")
+    history = turnover_history(bars).withColumn("code", F.substring_index("symbol", ".", 1))
+    history = history.join(todo, "code", "left_semi")
+    (history.repartition("code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("code").parquet(folder))
+    per_fund = spark.read.schema(history.schema).parquet(folder).groupBy("code").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    report = store.stage(todo.join(per_fund, "code", "left").select(
+        "code", F.when(F.col("n") > 0, "ok").otherwise("empty").alias("outcome"),
+        F.coalesce("n", F.lit(0)).alias("staged_rows"), "first_date", "last_date"), f"{run}/report")
+    store.mark_done("turnover_fetch", report, "code")
+    return report
+
+
 def turnover_backfill_job(spark: SparkSession, turnover_bars: DataFrame, store: TableStore) -> JobResult:
     """Patch not-supplied zero amounts in ``etf_daily`` from turnover history.
 

@@ -180,20 +180,24 @@ def all_fund_bars(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- NAV
 
-def nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """Stored NAV rows: deliveries of open days that pass C3 (positive NAV)
-    and C4 (six-digit code), latest per fund and day, rounded to 6 places."""
+def sound_navs(nav: DataFrame, *keep: str) -> DataFrame:
+    """Dated NAV deliveries that pass C3 (positive NAV) and C4 (six-digit code),
+    with the further columns in ``keep``."""
     parsed = nav.select(
         "ingest_seq", "symbol",
         trade_date(F.col("date")).alias("date"),
         fund_symbol(F.col("symbol")).alias("key_symbol"),
-        "nav", "acc_nav",
-    ).where(F.col("date").isNotNull() & _day_filter(F.col("date"), day))
-    parsed = cal.on_trading_days(parsed, calendar)
-    checks = bar_checks(nav=True)
-    judged = parsed.withColumn("rule", first_failed_rule(("C3", "C4"), checks))
-    survivors = judged.where(F.col("rule").isNull()).select(
-        "date", F.col("key_symbol").alias("symbol"), "ingest_seq", "nav", "acc_nav")
+        "nav", "acc_nav", *keep,
+    ).where(F.col("date").isNotNull())
+    judged = parsed.withColumn("rule", first_failed_rule(("C3", "C4"), bar_checks(nav=True)))
+    return judged.where(F.col("rule").isNull()).select(
+        "date", F.col("key_symbol").alias("symbol"), "ingest_seq", "nav", "acc_nav", *keep)
+
+
+def nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Stored NAV rows: sound deliveries of open days, latest per fund and day,
+    rounded to 6 places."""
+    survivors = cal.on_trading_days(sound_navs(nav).where(_day_filter(F.col("date"), day)), calendar)
     return standardize_nav(keep_latest(survivors, ["date", "symbol"]))
 
 

@@ -198,6 +198,14 @@ def metadata_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store.read("etf_metadata")
 
 
+def turnover_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover history staged for every fund that the progress log leaves to do."""
+    store = fresh_store(spark, "turnover-fetch")
+    store.seed_progress(read_table(spark, root, "backfill_progress"))
+    return B.fetch_turnover_job(spark, read_table(spark, root, "turnover_bars"),
+                                universe(read_table(spark, root, "fund_master")), store)
+
+
 def _patched_store(spark: SparkSession, root: str) -> TableStore:
     store = fresh_store(spark, "turnover")
     B.backfill_etf_daily_job(spark, read_table(spark, root, "vendor_payloads"), store)

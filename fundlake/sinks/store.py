@@ -16,13 +16,16 @@ An upsert replaces whole rows by key:
 3. the staged partitions replace the old ones through dynamic partition
    overwrite; untouched partitions are never read or written.
 
-Replaying the same batch gives the same table, so a retried job is safe.
+Replaying the same batch gives the same table, so a retried job is safe. If
+step 3 fails halfway, the merged rows stay in ``<root>/_unfinished`` and the next
+write to the table completes them first.
 Only one writer per table is expected at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +138,28 @@ class TableStore:
         return df.select(*names)
 
     # ------------------------------------------------------------ writes
+    def _unfinished(self, table: str) -> str:
+        return f"{self.root}/_unfinished/{table}/{time.time_ns():020d}"
+
+    def complete_unfinished(self, table: str) -> None:
+        """Write the merged rows that an earlier write to the table left behind when
+        it failed: they hold all rows of the partitions it was replacing."""
+        base, fs = hadoop_path(self.spark, f"{self.root}/_unfinished/{table}")
+        if not fs.exists(base):
+            return
+        names = sorted(s.getPath().getName() for s in fs.listStatus(base))
+        done = {r[0] for r in self.finished_units(f"unfinished:{table}").collect()} if names else set()
+        for name in names:
+            folder = f"{base}/{name}"
+            if name in done or not path_exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            merged = self.spark.read.schema(self._stored_schema(table)).parquet(folder)
+            if table == "etf_metadata":
+                merged.coalesce(1).write.mode("overwrite").parquet(self.path(table))
+            else:
+                self._write_partitions(merged, table)
+            self.mark_done(f"unfinished:{table}", self.spark.createDataFrame([(name,)], "unit string"))
+
     def _with_partitions(self, df: DataFrame) -> DataFrame:
         return df.withColumn("month", month_key(F.col("date"))).withColumn(
             "bucket", symbol_bucket(F.col("symbol"), self.buckets))
@@ -168,6 +193,7 @@ class TableStore:
         ``replace_keys`` lists further keys whose stored rows are removed even
         when the batch has no row for them (a recomputed key that no longer
         has a surviving row)."""
+        self.complete_unfinished(table)
         if table == "etf_metadata":
             return self._replace_dimension(batch, keys)
         public = [f.name for f in STORED_SCHEMAS[table].fields]
@@ -202,14 +228,16 @@ class TableStore:
             old = old.join(F.broadcast(touched_src.distinct()), list(PARTITION_COLUMNS), "left_semi")
             kept = old.join(drop_keys.distinct(), list(keys), "left_anti")
             merged = kept.unionByName(staged)
-            merged = self.stage(merged, f"{staging}/merged")
-            self._write_partitions(merged, table)
+            unfinished = self._unfinished(table)
+            merged = self.stage(merged.select(*[f.name for f in self._stored_schema(table)]), unfinished)
             # A dynamic overwrite leaves partitions alone for which it has no rows.
             filled = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
             for month, bucket in set(existing) - filled:
                 empty = merged.drop(*PARTITION_COLUMNS).limit(0).coalesce(1)
                 (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
                  .parquet(f"{self.path(table)}/month={month}/bucket={bucket}"))
+            self._write_partitions(merged, table)
+            remove_own_path(self.spark, unfinished)
             return count
         finally:
             remove_own_path(self.spark, staging)
@@ -222,8 +250,10 @@ class TableStore:
             count = staged.count()
             old = self.read_physical("etf_metadata")
             merged = old.join(staged.select(*keys), list(keys), "left_anti").unionByName(staged)
-            merged_staged = self.stage(merged, f"{staging}/merged")
+            unfinished = self._unfinished("etf_metadata")
+            merged_staged = self.stage(merged, unfinished)
             merged_staged.coalesce(1).write.mode("overwrite").parquet(self.path("etf_metadata"))
+            remove_own_path(self.spark, unfinished)
             return count
         finally:
             remove_own_path(self.spark, staging)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fundlake.plans.analytics import tracking_difference_of
+from pyspark.sql import functions as F
+
+from fundlake.functions.columns import fund_symbol
+from fundlake.plans.analytics import live_premium, premiums_as_seen, tracking_difference_of
+from fundlake.plans.daily import sound_navs
+from fundlake.plans.quotes import tag_deliveries
+from fundlake.sources.tables import read_table
 
 D = dt.date
 
@@ -25,3 +31,37 @@ def test_tracking_difference(spark):
                  for r in tracking_difference_of(bars, index, meta).collect())
     # The first index bar has no previous close, so 2024-01-02 has no index return.
     assert got == [(D(2024, 1, 3), "159915.SZ", -2.0, 4.0), (D(2024, 1, 3), "510300.SH", 1.0, -1.5)]
+
+
+def test_live_premium_uses_only_what_had_landed(spark):
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour)
+    d = lambda day: dt.date(2024, 3, day)
+    navs = [(d(1), "A", 1, 1.0, at(1, 20)), (d(4), "A", 2, 2.0, at(4, 20)), (d(4), "A", 4, 4.0, at(5, 12)),
+            (d(1), "A", 5, 8.0, at(5, 13)), (d(5), "A", 6, 5.0, at(5, 20)), (d(1), "B", 3, 0.01, at(1, 20))]
+    quotes = [(1, d(4), "A", 1.2, at(4, 10)),    # only the first value has landed
+              (2, d(5), "A", 2.0, at(5, 10)), (3, d(5), "A", 2.0, at(5, 14)),  # the second, then its revision
+              (4, d(4), "A", 2.0, at(6, 9)),     # a late correction never sees a later day's value
+              (5, d(1), "A", 2.0, at(1, 10)),    # nothing known yet
+              (6, d(4), "B", 2.0, at(4, 10))]    # beyond the bound
+    found = premiums_as_seen(
+        spark.createDataFrame(quotes, "ingest_seq long, date date, symbol string, close double, landed_at timestamp"),
+        spark.createDataFrame(navs, "date date, symbol string, ingest_seq long, nav double, landed_at timestamp"))
+    assert [(r["ingest_seq"], r["nav_date"], r["nav"], r["premium_rate"]) for r in found.orderBy("ingest_seq").collect()] == [
+        (1, d(1), 1.0, 20.0), (2, d(4), 2.0, 0.0), (3, d(4), 4.0, -50.0), (4, d(4), 4.0, -50.0)]
+
+
+def test_live_premium_equals_a_search_of_all_values(spark, sf0001):
+    found = live_premium(spark, sf0001).select("ingest_seq", "nav_date", "nav").toPandas()
+    quotes = tag_deliveries(read_table(spark, sf0001, "quote_bars")).where("rule is null").select(
+        "ingest_seq", "trade_date", fund_symbol(F.col("symbol")).alias("symbol"), "landed_at", "close")
+    quotes = quotes.where("ingest_seq % 7 = 0").toPandas()
+    navs = {k: v for k, v in sound_navs(read_table(spark, sf0001, "nav_quotes"), "landed_at").toPandas().groupby("symbol")}
+    expected = set()
+    for q in quotes.itertuples():
+        rows = navs.get(q.symbol)
+        rows = rows[(rows.date <= q.trade_date) & (rows.landed_at <= q.landed_at)] if rows is not None else []
+        if len(rows):
+            best = rows.sort_values(["date", "ingest_seq"]).iloc[-1]
+            if abs(round((q.close / best.nav - 1) * 100, 4)) <= 50:
+                expected.add((q.ingest_seq, best.date, best.nav))
+    assert expected and expected == {tuple(r) for r in found[found.ingest_seq % 7 == 0].itertuples(index=False)}

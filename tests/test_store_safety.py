@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from fundlake.plans.backfill import fetch_turnover_job
 from fundlake.schemas import STORED_SCHEMAS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export
-from fundlake.sinks.store import TableStore
+from fundlake.sinks.store import TableStore, remove_own_path
 from fundlake.sources.payloads import bar_entry
 
 
@@ -49,3 +51,37 @@ def test_text_beside_the_vendor_code_does_not_lose_the_bars(spark):
     bodies = ['{"data": {"note": "x", "sh510000": {"day": [["2024-03-04", "1", "2"]]}}}', '{"data": {"sh510000": {"day": [["a"]]}}', '{"data": []}']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(bar_entry(F.col("body"), F.lit("sh510000"))["day"].alias("day"))
     assert [r["day"] for r in rows.collect()] == [[["2024-03-04", "1", "2"]], None, None]
+
+
+def test_write_that_fails_halfway_loses_no_stored_row(spark, monkeypatch):
+    store = TableStore(spark, new_work_dir(spark, "safety"), buckets=1)
+    day = dt.date(2024, 3, 4)
+    store.upsert(nav_rows(spark, [(day, "510000.SH", 1.0, 1.0), (day, "510001.SH", 1.0, 1.0)]), "etf_nav")
+
+    def cut_off(rows, table):
+        remove_own_path(spark, f"{store.path(table)}/month=2024-03")
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_write_partitions", cut_off)
+        with pytest.raises(OSError):
+            store.upsert(nav_rows(spark, [(day, "510001.SH", 2.0, 1.0)]), "etf_nav")
+    assert store.read("etf_nav").count() == 0
+    for _ in range(2):
+        store.upsert(nav_rows(spark, [(day, "510002.SH", 3.0, 1.0)]), "etf_nav")
+        assert sorted((r["symbol"], r["nav"]) for r in store.read("etf_nav").collect()) == [
+            ("510000.SH", 1.0), ("510001.SH", 2.0), ("510002.SH", 3.0)]
+
+
+def test_fetched_funds_are_staged_once_and_then_finished(spark):
+    store = TableStore(spark, new_work_dir(spark, "fetch"))
+    bars = spark.createDataFrame(
+        [(1, "510000", "2024-03-04 15:00", 5.0), (2, "510000", "2024-03-05 15:00", 0.0), (3, "510000", "2024-03-05 15:00", 9.0),
+         (4, "510001", "2024-03-04 15:00", 7.0)], "ingest_seq long, code string, datetime string, amount double")
+    funds = spark.createDataFrame([("510000",), ("510001",), ("159000",)], "code string")
+    store.mark_done("turnover_fetch", spark.createDataFrame([(" 510001\r",)], "unit string"))
+    first = fetch_turnover_job(spark, bars, funds, store)
+    assert sorted(tuple(r) for r in first.collect()) == [
+        ("159000", "empty", 0, None, None), ("510000", "ok", 2, dt.date(2024, 3, 4), dt.date(2024, 3, 5))]
+    assert fetch_turnover_job(spark, bars, funds, store).count() == 0
+    assert spark.read.parquet(f"{store.root}/_turnover_history").count() == 2
