@@ -73,10 +73,11 @@ def level_counts(docs: DataFrame, text: str = "text") -> list[int]:
 def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the features: windows that lead at least LEADS of the runs of
     WINDOW neighbouring windows, the leftmost of equally rare ones; and their texts."""
-    blocks = -(-len(data) // WINDOW) + 1
+    # An empty block at each end, so that the first and last text have as many runs as others.
+    blocks = -(-len(data) // WINDOW) + 2
     place = np.arange(blocks * WINDOW, dtype=np.int64)
     rank = np.full(len(place), LEVELS, dtype=np.int64)
-    rank[: len(data)] = ranks[entropy_levels(data, offsets)]
+    rank[WINDOW : WINDOW + len(data)] = ranks[entropy_levels(data, offsets)]
     both = (rank << 40 | place).reshape(blocks, WINDOW)
     from_left = np.minimum.accumulate(both, axis=1).ravel()
     from_right = np.minimum.accumulate(both[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -85,7 +86,7 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
     starts = np.flatnonzero(np.diff(lead, prepend=-1))
     won = np.diff(starts, append=len(lead))
     lead = lead[starts]
-    places = lead[(won >= LEADS) & (lead >> 40 < LEVELS)] & ((1 << 40) - 1)
+    places = (lead[(won >= LEADS) & (lead >> 40 < LEVELS)] & ((1 << 40) - 1)) - WINDOW
     return places, np.searchsorted(offsets, places, side="right") - 1
 
 
