@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about SLICE_BYTES of text, so that memory
+def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about `most` bytes of text, so that memory
     follows the longest text and not the number of rows in a batch. A column that
     holds no text does not cut the batches."""
     for batch in batches:
@@ -24,7 +24,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_pylist()
         begin = total = 0
         for k, size in enumerate(sizes):
-            if total and total + size > SLICE_BYTES:
+            if total and total + size > most:
                 yield batch.slice(begin, k - begin)
                 begin, total = k, 0
             total += size
@@ -38,6 +38,7 @@ def with_columns(
     fields: list[T.StructField],
     compute: Callable[[pa.RecordBatch], list[pa.Array]],
     keep: list[str] | None = None,
+    most: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns of `rows` (all, or those named in `keep`) and the ones that
     `compute` makes of each slice. A column that is already there under a new
@@ -47,7 +48,7 @@ def with_columns(
     schema = T.StructType([rows.schema[i] for i in kept] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, most):
             columns = [part.column(i) for i in kept] + compute(part)
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

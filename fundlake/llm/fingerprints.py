@@ -26,6 +26,8 @@ from fundlake.llm.shingles import mix, text_bytes
 WINDOW = 32
 #: How many of the neighbourhoods a window has to lead to become a feature.
 LEADS = 8
+#: Text bytes ranked at a time; the ranking needs about a hundred times as much memory.
+RANKED_BYTES = 1 << 19
 #: Entropy levels; windows below LEAST_LEVEL are mostly one repeated character.
 LEVELS, LEAST_LEVEL = 256, 64
 #: Bits of a filter, features in it and bits that each feature sets.
@@ -62,7 +64,7 @@ def level_counts(docs: DataFrame, text: str = "text") -> list[int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS + 1, dtype=np.int64)
-        for part in slices(batches, text):
+        for part in slices(batches, text, RANKED_BYTES):
             total += np.bincount(entropy_levels(*text_bytes(part[text])) + 1, minlength=LEVELS + 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(LEVELS)), pa.array(total[1:])], names=["level", "n"])
 
@@ -126,7 +128,7 @@ def add_fingerprints(docs: DataFrame, counts: list[int], names: dict[str, str],
     ranks = np.append(np.argsort(np.argsort(counts, kind="stable"), kind="stable"), LEVELS)
     encode = lambda column: pa.array([base64.b64encode(d).decode() for d in digests(column, ranks)], type=pa.string())
     compute = lambda part: [encode(part[text]) for text in names]
-    return with_columns(docs, next(iter(names)), [T.StructField(n, T.StringType()) for n in names.values()], compute, keep)
+    return with_columns(docs, next(iter(names)), [T.StructField(n, T.StringType()) for n in names.values()], compute, keep, RANKED_BYTES)
 
 
 def likeness(one: str | None, other: str | None) -> float:
