@@ -1,9 +1,10 @@
 """Nearest vectors by inner product through learned partitions.
 
 A bounded sample gives a graph of near neighbours, which is cut into parts of equal
-size with few broken edges. A small classifier learns which part a vector belongs to.
-Every vector is filed under its most probable part; a query is compared exactly with
-the vectors of the parts that together are very probably right.
+size with few broken edges. A small classifier learns which part a vector belongs to,
+and every vector is filed under its most probable part. A second one learns how the
+nearest neighbours of a vector spread over the parts; a query is compared exactly with
+the vectors of the parts that together are expected to hold nearly all of them.
 """
 
 from __future__ import annotations
@@ -17,21 +18,27 @@ from fundlake.llm.tables import staged
 
 #: Vectors that the partitions are learnt from, at most, and how many make a partition.
 SAMPLE_ROWS, ROWS_PER_PART = 8192, 512
-#: A query looks into parts until their probabilities reach this sum.
+#: A query looks into parts until they are expected to hold this share of its neighbours.
 CERTAINTY = 0.995
 #: Candidates and queries that are compared at a time.
 BLOCK_CANDIDATES, BLOCK_QUERIES = 8192, 2048
 
 
+def near_rows(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` nearest other vectors of each, in no order."""
+    near = np.empty((len(vectors), count), dtype=np.int64)
+    for at in range(0, len(vectors), 1024):
+        scores = vectors[at : at + 1024] @ vectors.T
+        scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
+        near[at : at + 1024] = np.argpartition(-scores, count, axis=1)[:, :count]
+    return near
+
+
 def cut_graph(vectors: np.ndarray, parts: int, neighbours: int = 10, rounds: int = 20) -> np.ndarray:
     """A part for each vector: halves along the main directions to begin with, then
     label propagation over the neighbour graph; the vectors that gain most go first
     and no part takes more than its equal share (and one in fifty more)."""
-    near = np.empty((len(vectors), neighbours), dtype=np.int64)
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at : at + 1024] @ vectors.T
-        scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
-        near[at : at + 1024] = np.argpartition(-scores, neighbours, axis=1)[:, :neighbours]
+    near = near_rows(vectors, neighbours)
     label = np.zeros(len(vectors), dtype=np.int64)
     pieces = [np.arange(len(vectors))]
     while len(pieces) < parts:
@@ -60,44 +67,55 @@ def cut_graph(vectors: np.ndarray, parts: int, neighbours: int = 10, rounds: int
 
 
 class Router:
-    """A softmax classifier from vectors to parts."""
+    """Two softmax classifiers: from vectors to their own part, and to the shares of
+    their `k` nearest neighbours that are filed under each part."""
 
-    def __init__(self, vectors: np.ndarray, label: np.ndarray, parts: int, steps: int = 300):
+    def __init__(self, vectors: np.ndarray, label: np.ndarray, parts: int, k: int = 20):
         self.scale = 1 / max(float(np.sqrt((vectors**2).sum(axis=1)).mean()), 1e-12)
-        x, y = self._inputs(vectors), np.eye(parts)[label]
-        self.weights = np.zeros((x.shape[1], parts))
-        speed = np.zeros_like(self.weights)
-        for _ in range(steps if parts > 1 else 0):
-            speed = 0.9 * speed + x.T @ (y - self._softmax(x)) / len(x) - 1e-5 * self.weights
-            self.weights += 3.0 * speed
+        self.own = self.around = np.zeros((vectors.shape[1] + 1, parts))
+        if parts > 1:
+            self.own = self._fit(vectors, np.eye(parts)[label])
+            filed = self.home(vectors)[near_rows(vectors, min(k, len(vectors) - 1))]
+            self.around = self._fit(vectors, np.stack([(filed == p).mean(axis=1) for p in range(parts)], axis=1))
+
+    def _fit(self, vectors: np.ndarray, shares: np.ndarray, steps: int = 300) -> np.ndarray:
+        x = self._inputs(vectors)
+        weights = np.zeros((x.shape[1], shares.shape[1]))
+        speed = np.zeros_like(weights)
+        for _ in range(steps):
+            speed = 0.9 * speed + x.T @ (shares - self._softmax(x @ weights)) / len(x) - 1e-5 * weights
+            weights += 3.0 * speed
+        return weights
 
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         return np.hstack([vectors * self.scale, np.ones((len(vectors), 1))])
 
-    def _softmax(self, x: np.ndarray) -> np.ndarray:
-        raw = x @ self.weights
+    @staticmethod
+    def _softmax(raw: np.ndarray) -> np.ndarray:
         raw = np.exp(raw - raw.max(axis=1, keepdims=True))
         return raw / raw.sum(axis=1, keepdims=True)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        return self._softmax(self._inputs(vectors)).argmax(axis=1)
+        return (self._inputs(vectors) @ self.own).argmax(axis=1)
 
-    def routes(self, vectors: np.ndarray, certainty: float) -> list[list[int]]:
-        """Parts in order of probability until their sum reaches `certainty`."""
-        chance = self._softmax(self._inputs(vectors))
-        order = np.argsort(-chance, axis=1, kind="stable")
-        sums = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
-        return [o[: int(np.searchsorted(s, certainty)) + 1].tolist() for o, s in zip(order, sums)]
+    def routes(self, vectors: np.ndarray, certainty: float, filed: np.ndarray, least: int) -> list[list[int]]:
+        """Parts in order of their expected share of the neighbours, until these reach
+        `certainty` and the parts hold at least `least` of the `filed` vectors."""
+        share = self._softmax(self._inputs(vectors) @ self.around)
+        order = np.argsort(-share, axis=1, kind="stable")
+        shares = np.cumsum(np.take_along_axis(share, order, axis=1), axis=1)
+        enough = (shares >= certainty) & (np.cumsum(filed[order], axis=1) >= least)
+        return [o[: int((~e).sum()) + 1].tolist() for o, e in zip(order, enough)]
 
 
-def fit_router(vectors: DataFrame) -> Router:
+def fit_router(vectors: DataFrame, k: int) -> Router:
     """Learn from at most SAMPLE_ROWS vectors, chosen by a hash of their id."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
     if not len(sample):
         return Router(np.ones((1, 1)), np.zeros(1, dtype=np.int64), 1)
     found = np.stack(sample["vector"]).astype(float)
     parts = max(1, len(found) // ROWS_PER_PART)
-    return Router(found, cut_graph(found, parts) if parts > 1 else np.zeros(len(found), dtype=np.int64), parts)
+    return Router(found, cut_graph(found, parts) if parts > 1 else np.zeros(len(found), dtype=np.int64), parts, k)
 
 
 def best_of(query: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float]]:
@@ -139,7 +157,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     same = F.size("vector") == (length[0]["n"] if length else 0)
     vectors, queries = vectors.where(same), queries.where(same)
-    router = fit_router(vectors)
+    router = fit_router(vectors, k)
 
     def file(batches):
         for rows in batches:
@@ -149,13 +167,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def route(batches):
         for rows in batches:
             if len(rows):
-                yield rows.assign(part=router.routes(np.stack(rows["vector"]), CERTAINTY)).explode("part").astype({"part": "int64"})
+                yield rows.assign(part=router.routes(np.stack(rows["vector"]), CERTAINTY, sizes, k + 1)).explode("part").astype({"part": "int64"})
 
     schema = "vec_id long, vector array<double>, part long"
+    count = lambda rows: {p: n for p, n in rows.groupBy("part").count().collect()}
+    blocks = lambda counts, most: {p: -(-n // most) for p, n in counts.items()}
     filed = staged(vectors.mapInPandas(file, schema), "filed")
+    in_parts = count(filed)
+    sizes = np.array([in_parts.get(p, 0) for p in range(router.own.shape[1])])
     routed = staged(queries.mapInPandas(route, schema), "routed")
-    blocks = lambda rows, most: {p: -(-n // most) for p, n in rows.groupBy("part").count().collect()}
-    of_vectors, of_queries = blocks(filed, BLOCK_CANDIDATES), blocks(routed, BLOCK_QUERIES)
+    of_vectors, of_queries = blocks(in_parts, BLOCK_CANDIDATES), blocks(count(routed), BLOCK_QUERIES)
 
     def dealt(rows: DataFrame, own: dict, other: dict, names: tuple[str, str], asks: bool) -> DataFrame:
         """Every row goes to one block of its own kind and meets all of the other."""

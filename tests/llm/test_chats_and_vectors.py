@@ -64,3 +64,24 @@ def test_nearest_recall(spark, sf001):
         hits += len(set(found["vec_id"]) & set(rows["vec_id"].to_numpy()[np.argsort(-scores)[:20]]))
         total += 20
     assert hits / total >= 0.9
+
+
+def test_nearest_recall_over_many_parts(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(9000, 8)) * rng.lognormal(sigma=0.7, size=(9000, 1))  # long vectors are near to many
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<double>").repartition(4)
+    found = nearest.nearest(table, table.where("vec_id % 20 = 0")).toPandas().groupby("query_id")["vec_id"].agg(set)
+    assert len(found) == 450 and (found.map(len) == 20).all()
+    hits = 0
+    for q, ids in found.items():
+        scores = values @ values[q]
+        scores[q] = -np.inf
+        hits += len(ids & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / (20 * len(found)) >= 0.99
+
+
+def test_a_query_opens_parts_until_there_are_enough_vectors():
+    values = np.repeat([[1.0, 0.0], [0.0, 1.0]], 600, axis=0)
+    router = nearest.Router(values, np.repeat([0, 1], 600), 2)
+    assert router.routes(values[:1], 0.9, np.array([21, 600]), 21) == [[0]]
+    assert router.routes(values[:1], 0.9, np.array([20, 600]), 21) == [[0, 1]]
