@@ -16,7 +16,7 @@ from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_copies import near_copies
 from fundlake.llm.quality import THRESHOLD, add_score, add_statistics, fit_on_labels
 from fundlake.llm.secret_scan import find_secrets, redact
-from fundlake.llm.tables import documents, staged
+from fundlake.llm.tables import documents, numbered, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +43,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as their source's target asks for: not at all, once or
-    twice; a document taken twice is two rows."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    twice; a document taken twice is two rows. Every row is decided on its own, also
+    without doc_id or with one that others have; chance follows id and text."""
+    rows = numbered(docs)
+    taken = mix_sources(rows.withColumn("doc_id", F.xxhash64("doc_id", "text")), keep=["row_number"])
+    taken = taken.where("copies > 0").select("row_number", "copies")
+    repeated = rows.join(taken, "row_number").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return repeated.select(*docs.columns)
 
 

@@ -10,6 +10,8 @@ meet in the next level, until one small landing problem per source remains.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -118,18 +120,18 @@ def sample_balanced(units: DataFrame) -> DataFrame:
         rest, level = decided.where(open_ones), level + 1
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per row of `docs` (doc_id, source, text): size in words, its source's size
     and target, and `copies`, how often the mix takes it. Texts without words are
     never taken, null and empty ones included. Rows without a source form a source
-    of their own, ordered last."""
-    sizes = staged(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    of their own, ordered last. The columns named in `keep` come along."""
+    sizes = staged(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), *keep), "sizes")
     targets = source_targets(sizes).withColumnRenamed("source", "named")
     units = sizes.join(targets, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
     rate = F.when((F.col("source_size") > 0) & (F.col("size") > 0), F.col("target") / F.col("source_size")).otherwise(0.0)
     units = units.withColumn("whole", F.floor(rate + 1e-12)).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
     taken = sample_balanced(units)
-    return taken.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
+    return taken.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"), *keep)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

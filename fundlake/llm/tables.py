@@ -24,6 +24,16 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a `row_number` that no two share: their doc_id, or where ids repeat
+    or are missing, a number. Rows with numbers are stored, so that these stay the same
+    however often they are read."""
+    odd = rows.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if odd.isEmpty():
+        return rows.withColumn("row_number", F.col("doc_id"))
+    return staged(rows.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
 #: Bits of the filter in rows_among; 2 MB, whatever the tables hold.
 FILTER_BITS = 1 << 24
 
