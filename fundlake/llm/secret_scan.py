@@ -1,9 +1,10 @@
 """Find credentials in texts: known forms by pattern, others by how random they look.
 
-A long run of letters and digits is read as hexadecimal, base 32 or base 64. If it
-was drawn at random from that alphabet, three tests should not object: equal use of
-the alphabet (chi-squared), the number of runs above and below the middle, and the
-correlation of neighbours. Their p-values are combined (Fisher). Over the whole
+A long run of letters and digits is read in every encoding that it may be written in:
+hexadecimal, base 32, 36, 62 or 64. If it was drawn at random from such an alphabet,
+three tests should not object: equal use of the alphabet (chi-squared), the number of
+runs above and below the middle, and the correlation of neighbours. Their p-values
+are combined (Fisher), and the encoding that fits best counts. Over the whole
 corpus, and for each class of lengths on its own, the Benjamini-Hochberg procedure
 dismisses runs as ordinary text while at most a small share of the dismissed ones
 is expected to be random; the runs it cannot dismiss are reported.
@@ -30,10 +31,15 @@ _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{24,}")
-#: Encodings tried in turn: what a run of it looks like and its symbols in order.
+#: Letters from frequent to rare in ordinary words, which therefore crowd at one end.
+_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+#: Encodings: what a run of it looks like and its symbols in order. Where these have no
+#: capitals, a run may be written in capitals throughout.
 ENCODINGS = (
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), "0123456789abcdef"),
-    (re.compile(r"[A-Z2-7]*[2-7][A-Z2-7]*"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (re.compile(r"(?=[A-Za-z]*[2-7])(?:[a-z2-7]+|[A-Z2-7]+)"), _LETTERS + "234567"),
+    (re.compile(r"(?=[A-Za-z]*[0-9])(?:[a-z0-9]+|[A-Z0-9]+)"), _LETTERS + "0123456789"),
+    (re.compile(r"[A-Za-z0-9]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     (re.compile(r"(?s).*"), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 #: First length of each class that is judged on its own.
@@ -57,10 +63,15 @@ def _two_sided(z: float) -> float:
 
 
 def randomness(run: str) -> float:
-    """How well `run` fits a random string of its encoding: the combined p-value
-    of the three tests, near 0 for ordinary words and names."""
-    symbols = next(symbols for form, symbols in ENCODINGS if form.fullmatch(run))
-    text = run.lower() if len(symbols) == 16 else run.replace("-", "+").replace("_", "/")
+    """How well `run` fits a random string of the encoding that suits it best, near 0
+    for ordinary words and names. The largest p-value is one itself, without a correction
+    for the choice: it is never below that of the encoding a random run was drawn from."""
+    return max(_fit(run, symbols) for form, symbols in ENCODINGS if form.fullmatch(run))
+
+
+def _fit(run: str, symbols: str) -> float:
+    """The combined p-value of the three tests for a random string of `symbols`."""
+    text = run.replace("-", "+").replace("_", "/") if "A" in symbols else run.lower()
     values = np.array([symbols.index(c) for c in text])
     n = len(values)
     cells = min(len(symbols), max(4, n // 6))
