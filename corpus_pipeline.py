@@ -29,10 +29,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of every group of near
-    copies. Documents without doc_id stay."""
-    found = near_copies(docs)
-    extra = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    copies, also where rows share a doc_id. Documents without doc_id stay."""
+    rows = numbered(docs)
+    named = rows.where("doc_id is not null")
+    found = near_copies(named.select(F.col("row_number").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_number"), "component_id")
+    found = staged(found.join(named.select("row_number", "doc_id"), "row_number"), "components")
+    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_number"))["row_number"].alias("row_number"))
+    extra = found.join(first, "row_number", "left_anti").select("row_number")
+    return rows.join(extra, "row_number", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

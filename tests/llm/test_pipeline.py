@@ -19,3 +19,11 @@ def test_mix_decides_every_row_on_its_own(spark):
     given = Counter((i, t) for i, t, _ in rows)
     assert taken.keys() == given.keys() and all(given[k] <= n <= 2 * given[k] for k, n in taken.items())
     assert taken.total() == 1.5 * len(rows)
+
+
+def test_one_copy_stays_where_ids_repeat(spark):
+    first, other, third = (" ".join(f"{w}{k}" for k in range(30)) for w in "abc")
+    rows = [(1, first), (1, first), (2, first), (2, other), (3, third), (3, third), (4, other), (None, "no id"), (None, "none either")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], SCHEMA).repartition(3)
+    kept = texts_of(corpus_pipeline.keep_one_copy(spark, docs, ""))
+    assert kept == Counter([(1, first), (2, other), (3, third), (None, "no id"), (None, "none either")])
