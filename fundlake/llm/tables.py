@@ -59,3 +59,16 @@ def rows_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(hit.astype(bool))).select(names)
 
     return rows.withColumn("at", place(key)).mapInArrow(run, rows.schema)
+
+
+#: Classes with more rows than this are sent to all tasks; a table has few of them.
+HOT_ROWS = 100_000
+
+
+def join_class(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """The rows with the columns of their class, found by `key`; rows without one stay.
+    `classes` has one row per key and the number of rows that have it in `copies`. The
+    rows of large classes are joined where they are, so that no task gets all of one."""
+    large = F.col("copies") > HOT_ROWS
+    hot, others = F.broadcast(classes.where(large)), classes.where(~large)
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(others, key, "left"))
