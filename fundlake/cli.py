@@ -2,6 +2,7 @@
 
     python -m fundlake.cli daily-update --tables DIR --store DIR [--date YYYY-MM-DD] [--export DIR]
     python -m fundlake.cli history-backfill --tables DIR --store DIR
+    python -m fundlake.cli rebuild-range --tables DIR --store DIR --start YYYY-MM-DD --end YYYY-MM-DD
     python -m fundlake.cli turnover-backfill --tables DIR --store DIR
     python -m fundlake.cli ingest --feed quote_bars --landing DIR --tables DIR --store DIR [--continuous]
     python -m fundlake.cli export --store DIR --out DIR
@@ -52,6 +53,12 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--tables", required=True)
         p.add_argument("--store", required=True)
 
+    p = sub.add_parser("rebuild-range")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--store", required=True)
+    p.add_argument("--start", type=dt.date.fromisoformat, required=True)
+    p.add_argument("--end", type=dt.date.fromisoformat, required=True)
+
     p = sub.add_parser("ingest")
     p.add_argument("--feed", choices=["quote_bars", "nav_quotes", "index_bars"], required=True)
     p.add_argument("--landing", required=True)
@@ -73,6 +80,10 @@ def main(argv: list[str] | None = None) -> None:
         J.run_daily_update(spark, args.tables, store, day, args.export).show(truncate=False)
     elif args.command == "history-backfill":
         J.results_frame(spark, J.run_history_backfill(spark, args.tables, store), None).show(truncate=False)
+    elif args.command == "rebuild-range":
+        rebuilt = B.rebuild_range(spark, read_table(spark, args.tables, "vendor_payloads"), store, args.start, args.end)
+        for table, rows in rebuilt.items():
+            print(table, rows.count())
     elif args.command == "turnover-backfill":
         result = B.turnover_backfill_job(spark, read_table(spark, args.tables, "turnover_bars"), store)
         print(result)

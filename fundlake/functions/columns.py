@@ -7,6 +7,8 @@ can be reused in any projection or predicate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -163,6 +165,22 @@ def trade_date(c) -> Column:
     ).otherwise(F.try_to_date(F.substring(c, 1, 10), "yyyy-M-d"))
 
 
+def day_texts(day: dt.date) -> list[str]:
+    """Every text that ``trade_date`` reads as this day, apart from what may follow an ISO date."""
+    months, days = {f"{day.month:02d}", str(day.month)}, {f"{day.day:02d}", str(day.day)}
+    return sorted({day.strftime("%Y%m%d")} | {f"{day:%Y}-{m}-{d}" for m in months for d in days})
+
+
+def may_be_day(c, *days: dt.date) -> Column:
+    """True for all feed texts that ``trade_date`` reads as one of the days, and for few
+    others. A plain text filter, which a Parquet scan can use to skip row groups."""
+    c = _col(c)
+    found = c.isin([text for day in days for text in day_texts(day)])
+    for day in days:
+        found = found | c.startswith(day.isoformat())
+    return found
+
+
 def iso_date(c) -> Column:
     """Strict ``yyyy-MM-dd`` text to date; blank, ``0000-00-00``, slashes or
     impossible days give NULL."""

@@ -117,6 +117,7 @@ def standardize_index_bars(df: DataFrame, code_col: str = "code", amount: Column
     )
 
 
-def standardize_nav(df: DataFrame) -> DataFrame:
-    """Rows of the stored NAV table: both values rounded to 6 places, NaN to NULL."""
-    return df.select("date", "symbol", rnd(F.col("nav"), 6).alias("nav"), rnd(F.col("acc_nav"), 6).alias("acc_nav"))
+def standardize_nav(df: DataFrame, *keep: str) -> DataFrame:
+    """Rows of the stored NAV table: both values rounded to 6 places, NaN to NULL; with
+    the further columns in ``keep``."""
+    return df.select("date", "symbol", rnd(F.col("nav"), 6).alias("nav"), rnd(F.col("acc_nav"), 6).alias("acc_nav"), *keep)

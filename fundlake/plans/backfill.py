@@ -1,11 +1,10 @@
 """History backfill jobs: rebuild the stored tables from landed responses.
 
-Each job decodes all landed responses once into a staged table (cutting the
-lineage back to the long response bodies), then processes funds in batches
-keyed by the store's symbol bucket: a batch holds whole funds, so per-fund
-windows see complete histories, and its upsert rewrites only that bucket's
-partitions. A fund is marked finished in the progress log only after its
-batch is written; a restarted job skips finished funds.
+Each job starts from the responses that the store has read (every body is parsed
+once) and judges all pending funds in one pass, so per-fund windows see complete
+histories. With ``batches``, funds are then stored bucket by bucket, and a job that
+is stopped has less to repeat. A fund is marked finished in the progress log only
+after its batch is written; a restarted job skips finished funds.
 """
 
 from __future__ import annotations
@@ -24,9 +23,10 @@ from fundlake.operators.market import factor_ratio, lag_returns, pivot_closes, p
 from fundlake.operators.market import standardize_etf_bars, standardize_index_bars, standardize_nav
 from fundlake.operators.quality import bar_checks, first_failed_rule, rule_counts
 from fundlake.plans.reference import fund_metadata
+from fundlake.plans.responses import known_responses
 from fundlake.plans.turnover import turnover_history
 from fundlake.schemas import BAR_RULES
-from fundlake.sinks.store import TableStore, remove_own_path, symbol_bucket
+from fundlake.sinks.store import TableStore, path_exists, remove_own_path, symbol_bucket
 from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
 
@@ -71,25 +71,27 @@ def complete_bar_codes(payloads: DataFrame, kinds: tuple[str, ...]) -> DataFrame
 
 # ---------------------------------------------------------------- fund bars
 
-def etf_daily_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows, per-fund rule counts) from decoded history bars.
+def tagged_history(decoded: DataFrame) -> DataFrame:
+    """Decoded history bars, each with the first rule that it fails.
 
     Latest bar per (code, date); previous close is the previous row's close
     in date order across years, computed before any rule, so a rejected bar
     still feeds the next one. C1..C7 apply; no price-band check."""
-    latest = keep_latest(decoded, ["code", "date"])
-    lagged = lag_returns(latest, key="code")
-    tagged = lagged.withColumn("symbol", F.col("code")).withColumn(
-        "rule", first_failed_rule(BAR_RULES, bar_checks()))
-    survivors = tagged.where(F.col("rule").isNull()).select(
+    lagged = lag_returns(keep_latest(decoded, ["code", "date"]), key="code")
+    return lagged.withColumn("symbol", F.col("code")).withColumn("rule", first_failed_rule(BAR_RULES, bar_checks()))
+
+
+def surviving_bars(tagged: DataFrame) -> DataFrame:
+    """Stored rows of the bars that fail no rule."""
+    return standardize_etf_bars(tagged.where(F.col("rule").isNull()).select(
         "date", symbol_from_code(F.col("code")).alias("symbol"),
         "open", "high", "low", "close", "volume", F.lit(0.0).alias("amount"),
-        "preclose", "pct_chg", F.lit(False).alias("is_st"))
-    counts = tagged.groupBy("code").agg(
-        F.count(F.lit(1)).alias("input_count"),
-        F.count_if(F.col("rule").isNull()).cast("long").alias("pass_count"),
-        *rule_counts(tagged, BAR_RULES))
-    return standardize_etf_bars(survivors), counts
+        "preclose", "pct_chg", F.lit(False).alias("is_st")))
+
+
+def etf_daily_rows(decoded: DataFrame) -> DataFrame:
+    """Stored rows from decoded history bars."""
+    return surviving_bars(tagged_history(decoded))
 
 
 def _history(payloads: DataFrame) -> DataFrame:
@@ -101,45 +103,39 @@ def history_bar_rows(payloads: DataFrame) -> DataFrame:
     return P.decode_etf_bars_from(_history(payloads))
 
 
-def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: TableStore) -> JobResult:
-    """Rebuild ``etf_daily`` fund by fund, batched by symbol bucket."""
+def backfill_etf_daily_job(spark: SparkSession, payloads: DataFrame, store: TableStore, batches: int = 1) -> JobResult:
+    """Rebuild ``etf_daily`` for every fund that is not finished yet."""
     t0 = time.time()
-    decoded = history_bar_rows(payloads).withColumn(
-        "bucket", symbol_bucket(symbol_from_code(F.col("code")), store.buckets))
-    staged, folder = _stage(spark, decoded, store, "etf_daily_decoded")
-    run_id, written = uuid.uuid4().hex, 0
+    responses = known_responses(store, payloads)
+    decoded, complete = history_bar_rows(responses), complete_bar_codes(responses, ("",))
+    landed = decoded.select("code").distinct()
+    todo = _pending(landed, store, "etf_daily")
+    bucket = symbol_bucket(symbol_from_code(F.col("code")), store.buckets)
+    tagged, folder = _stage(spark, tagged_history(decoded.join(todo, "code", "left_semi")).withColumn("bucket", bucket), store, "etf_daily_tagged")
+    written = 0
     try:
-        complete, cfolder = _stage(spark, complete_bar_codes(payloads, ("",)), store, "complete")
-        todo = _pending(staged.select("code", "bucket").distinct(), store, "etf_daily")
-        skipped = staged.select("code").distinct().count() - todo.count()
-        for b in range(store.buckets):
-            batch_codes = todo.where(F.col("bucket") == b).select("code")
-            batch = staged.where(F.col("bucket") == b).join(batch_codes, "code", "left_semi").drop("bucket")
-            rows, counts = etf_daily_rows(batch)
-            written += store.upsert(rows, "etf_daily")
-            store.append_report("etf_daily_rules", counts.withColumn("run_id", F.lit(run_id)))
-            store.mark_done("etf_daily", batch_codes.join(complete, "code", "left_semi"), "code")
+        per_fund = tagged.groupBy("code").agg(
+            F.count(F.lit(1)).alias("input_count"),
+            F.count_if(F.col("rule").isNull()).cast("long").alias("pass_count"),
+            *rule_counts(tagged, BAR_RULES)).withColumn("run_id", F.lit(uuid.uuid4().hex))
+        counts, cfolder = _stage(spark, per_fund, store, "etf_daily_counts")
+        funds, dropped = counts.agg(F.count("*"), F.sum(F.col("input_count") - F.col("pass_count"))).first()
+        skipped = landed.count() - funds
+        for b in range(batches):
+            batch = tagged.where(F.col("bucket") % batches == b)
+            written += store.upsert(surviving_bars(batch), "etf_daily")
+            store.mark_done("etf_daily", batch.select("code").distinct().join(complete, "code", "left_semi"), "code")
+        store.append_report("etf_daily_rules", counts)
         remove_own_path(spark, cfolder)
-        dropped = store.report("etf_daily_rules", _rule_report_schema()).where(F.col("run_id") == run_id).agg(
-            F.sum(F.col("input_count") - F.col("pass_count"))).first()[0] or 0
     finally:
         remove_own_path(spark, folder)
-    return JobResult("backfill_etf_daily", "etf_daily", True, written, skipped, int(dropped),
+    return JobResult("backfill_etf_daily", "etf_daily", True, written, skipped, int(dropped or 0),
                      elapsed_seconds=time.time() - t0)
 
 
-def _rule_report_schema():
-    from pyspark.sql import types as T
-    fields = [T.StructField("code", T.StringType()), T.StructField("input_count", T.LongType()),
-              T.StructField("pass_count", T.LongType())]
-    fields += [T.StructField(r.lower(), T.LongType()) for r in BAR_RULES] + [T.StructField("run_id", T.StringType())]
-    return T.StructType(fields)
-
-
 def etf_daily_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Stored fund bars rebuilt from history responses (no write)."""
-    rows, _ = etf_daily_rows(history_bar_rows(read_table(spark, root, "vendor_payloads")))
-    return rows
+    return etf_daily_rows(history_bar_rows(read_table(spark, root, "vendor_payloads")))
 
 
 # ---------------------------------------------------------------- index bars
@@ -158,7 +154,7 @@ def index_daily_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_index_daily_job(spark: SparkSession, payloads: DataFrame, store: TableStore) -> JobResult:
     t0 = time.time()
-    n = store.upsert(index_daily_rows(P.decode_index_bars_from(payloads)), "index_daily")
+    n = store.upsert(index_daily_rows(P.decode_index_bars_from(known_responses(store, payloads))), "index_daily")
     return JobResult("backfill_index_daily", "index_daily", True, n, elapsed_seconds=time.time() - t0)
 
 
@@ -181,21 +177,21 @@ def adjust_factor_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return adjust_factor_rows(P.decode_adjusted_closes_from(read_table(spark, root, "vendor_payloads")))
 
 
-def backfill_adjust_factor_job(spark: SparkSession, payloads: DataFrame, store: TableStore) -> JobResult:
+def backfill_adjust_factor_job(spark: SparkSession, payloads: DataFrame, store: TableStore, batches: int = 1) -> JobResult:
+    """Rebuild ``adjust_factor`` for every fund that is not finished yet."""
     t0 = time.time()
-    closes = P.decode_adjusted_closes_from(payloads).withColumn(
-        "bucket", symbol_bucket(symbol_from_code(F.col("code")), store.buckets))
-    staged, folder = _stage(spark, closes, store, "adjust_closes")
+    responses = known_responses(store, payloads)
+    closes, complete = P.adjusted_close_rows(responses), complete_bar_codes(responses, ("", "qfq", "hfq"))
+    todo = _pending(closes.select("code").distinct(), store, "adjust_factor")
+    latest = P.latest_closes(closes.join(todo, "code", "left_semi"))
+    bucket = symbol_bucket(symbol_from_code(F.col("code")), store.buckets)
+    staged, folder = _stage(spark, latest.withColumn("bucket", bucket), store, "adjust_closes")
     written = 0
     try:
-        complete, cfolder = _stage(spark, complete_bar_codes(payloads, ("", "qfq", "hfq")), store, "complete")
-        todo = _pending(staged.select("code", "bucket").distinct(), store, "adjust_factor")
-        for b in range(store.buckets):
-            codes = todo.where(F.col("bucket") == b).select("code")
-            batch = staged.where(F.col("bucket") == b).join(codes, "code", "left_semi").drop("bucket")
+        for b in range(batches):
+            batch = staged.where(F.col("bucket") % batches == b)
             written += store.upsert(adjust_factor_rows(batch), "adjust_factor")
-            store.mark_done("adjust_factor", codes.join(complete, "code", "left_semi"), "code")
-        remove_own_path(spark, cfolder)
+            store.mark_done("adjust_factor", batch.select("code").distinct().join(complete, "code", "left_semi"), "code")
     finally:
         remove_own_path(spark, folder)
     return JobResult("backfill_adjust_factor", "adjust_factor", True, written,
@@ -234,6 +230,7 @@ def nav_complete_codes(payloads: DataFrame) -> DataFrame:
 
 def backfill_etf_nav_job(spark: SparkSession, payloads: DataFrame, store: TableStore) -> JobResult:
     t0 = time.time()
+    payloads = known_responses(store, payloads)
     rows = P.extract_nav_rows_from(payloads)
     todo = _pending(rows.select("code").distinct(), store, "etf_nav")
     n = store.upsert(etf_nav_rows(rows.join(todo, "code", "left_semi")), "etf_nav")
@@ -266,12 +263,13 @@ def rebuild_range(spark: SparkSession, payloads: DataFrame, store: TableStore,
         return rows.where(F.col("date").between(F.lit(start), F.lit(end)))
 
     plans = {
-        "etf_daily": lambda done: etf_daily_rows(within(history_bar_rows(payloads)))[0],
+        "etf_daily": lambda done: etf_daily_rows(within(history_bar_rows(payloads))),
         "index_daily": lambda done: index_daily_rows(within(P.decode_index_bars_from(payloads))),
         "adjust_factor": lambda done: adjust_factor_rows(within(P.decode_adjusted_closes_from(payloads))),
         "etf_nav": lambda done: etf_nav_rows(within(P.extract_nav_rows_from(payloads))),
         "etf_premium": lambda done: premium_rate(done["etf_daily"], done["etf_nav"]),
     }
+    payloads = known_responses(store, payloads)
     run, rebuilt = uuid.uuid4().hex, {}
     for table, plan in plans.items():
         rebuilt[table] = store.stage(plan(rebuilt), f"{store.root}/_range/{run}/{table}")
@@ -303,22 +301,6 @@ def patch_turnover(stored: DataFrame, turnover: DataFrame) -> DataFrame:
             .where(F.col("t_amount") > 0).withColumn("amount", F.col("t_amount")).drop("t_amount"))
 
 
-def stage_turnover(spark: SparkSession, bars: DataFrame, store: TableStore) -> str:
-    """Save fetched turnover history per fund between fetching and patching."""
-    folder = f"{store.root}/_turnover_stage/{uuid.uuid4().hex}"
-    (turnover_history(bars).repartition("symbol")
-     .write.mode("overwrite").partitionBy("symbol").parquet(folder))
-    return folder
-
-
-def read_staged_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    """Every staged turnover file; one that cannot be read fails the job."""
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("amount", T.DoubleType()),
-                           T.StructField("symbol", T.StringType())])
-    return (spark.read.schema(schema).parquet(folder))
-
-
 def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, store: TableStore) -> DataFrame:
     """Stage the turnover history of every fund in ``funds`` (code) that the progress
     log does not call finished, then mark these funds finished. Returns a row for each:
@@ -333,7 +315,7 @@ def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, s
     history = history.join(todo, "code", "left_semi")
     (history.repartition("code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("code").parquet(folder))
-    per_fund = spark.read.schema(history.schema).parquet(folder).groupBy("code").agg(
+    per_fund = staged_turnover(store).groupBy("code").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     report = store.stage(todo.join(per_fund, "code", "left").select(
         "code", F.when(F.col("n") > 0, "ok").otherwise("empty").alias("outcome"),
@@ -342,27 +324,33 @@ def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, s
     return report
 
 
+def staged_turnover(store: TableStore) -> DataFrame:
+    """The turnover history that the fetch stage has staged, of all funds so far; a file
+    that cannot be read fails the job."""
+    folder = f"{store.root}/_turnover_history"
+    schema = "date date, symbol string, amount double, code string"
+    if not path_exists(store.spark, folder):
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(folder)
+
+
 def turnover_backfill_job(spark: SparkSession, turnover_bars: DataFrame, store: TableStore) -> JobResult:
-    """Patch not-supplied zero amounts in ``etf_daily`` from turnover history.
+    """Patch not-supplied zero amounts in ``etf_daily`` from turnover history, after
+    staging the history of the funds that the fetch stage has not finished.
 
     Months are picked from the data: only months with a changed row are
     rewritten (and within them only the touched symbol buckets), so a rerun
     changes nothing. Each patched month is marked in the progress log."""
     t0 = time.time()
-    folder = stage_turnover(spark, turnover_bars, store)
+    fetch_turnover_job(spark, turnover_bars, turnover_bars.select("code"), store)
+    changed, folder = _stage(spark, patch_turnover(store.read("etf_daily"), staged_turnover(store)), store, "turnover_changed")
     try:
-        staged = read_staged_turnover(spark, folder)
-        changed = patch_turnover(store.read("etf_daily"), staged)
-        changed_staged, cfolder = _stage(spark, changed, store, "turnover_changed")
-        try:
-            n = store.upsert(changed_staged, "etf_daily")
-            months = changed_staged.select(F.date_format("date", "yyyy-MM").alias("unit")).distinct()
-            store.mark_done("turnover_patch", months)
-            store.append_report("turnover_patch", zero_turnover(store.read("etf_daily")).select(
-                F.lit(n).cast("long").alias("changed_rows"), "zero_count", "total_count",
-                F.current_timestamp().alias("reported_at")))
-        finally:
-            remove_own_path(spark, cfolder)
+        n = store.upsert(changed, "etf_daily")
+        months = changed.select(F.date_format("date", "yyyy-MM").alias("unit")).distinct()
+        store.mark_done("turnover_patch", months)
+        store.append_report("turnover_patch", zero_turnover(store.read("etf_daily")).select(
+            F.lit(n).cast("long").alias("changed_rows"), "zero_count", "total_count",
+            F.current_timestamp().alias("reported_at")))
     finally:
         remove_own_path(spark, folder)
     return JobResult("turnover_backfill", "etf_daily", True, n, elapsed_seconds=time.time() - t0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import (
-    bare_code, fund_symbol, nan_to_null, pct_change, rnd, st_flag, strip_spaces,
+    bare_code, fund_symbol, may_be_day, nan_to_null, pct_change, rnd, st_flag, strip_spaces,
     text_after_dot, trade_date,
 )
 from fundlake.operators import calendar as cal
@@ -86,8 +86,10 @@ def judged_deliveries(quotes: DataFrame, calendar: DataFrame, day: dt.date | Non
     replicated once per salt, so a hot fund-day is split over ``salts``
     tasks. With ``only``, those deliveries alone are judged, and ``quotes``
     serves the lookup."""
-    parsed = parse_deliveries(quotes)
     prev_day = previous_open_day(calendar, day) if day is not None else None
+    if day is not None:  # lets the scan skip other days
+        quotes = quotes.where(may_be_day("date", *[d for d in (day, prev_day) if d]))
+    parsed = parse_deliveries(quotes)
     parsed = parsed.where(_day_filter(F.col("trade_date"), day, prev_day))
 
     last_close = keep_latest(
@@ -194,11 +196,16 @@ def sound_navs(nav: DataFrame, *keep: str) -> DataFrame:
         "date", F.col("key_symbol").alias("symbol"), "ingest_seq", "nav", "acc_nav", *keep)
 
 
-def nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """Stored NAV rows: sound deliveries of open days, latest per fund and day,
-    rounded to 6 places."""
+def versioned_nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Stored NAV rows with the number of the delivery each comes from: sound deliveries
+    of open days, latest per fund and day, rounded to 6 places."""
     survivors = cal.on_trading_days(sound_navs(nav).where(_day_filter(F.col("date"), day)), calendar)
-    return standardize_nav(keep_latest(survivors, ["date", "symbol"]))
+    return standardize_nav(keep_latest(survivors, ["date", "symbol"]), "ingest_seq")
+
+
+def nav_rows(nav: DataFrame, calendar: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Stored NAV rows of one open day, or of every one."""
+    return versioned_nav_rows(nav, calendar, day).drop("ingest_seq")
 
 
 def daily_nav(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.columns import (
-    SIX_DIGITS, rnd, symbol_from_code, text_after_dot, trade_date, valid_code_text,
+    SIX_DIGITS, day_texts, rnd, symbol_from_code, text_after_dot, trade_date, valid_code_text,
 )
 from fundlake.operators import calendar as cal
 from fundlake.operators.dedup import keep_latest
@@ -35,11 +35,19 @@ def daily_factor_rows(closes: DataFrame, calendar: DataFrame, day: dt.date) -> D
     )
 
 
+def closes_of_day(payloads: DataFrame, day: dt.date) -> DataFrame:
+    """Latest closes from the responses whose body names the day; others are not parsed."""
+    named = F.lit(False)
+    for text in day_texts(day):
+        named = named | F.col("body").contains(text)
+    return P.decode_adjusted_closes_from(payloads.where(named))
+
+
 def daily_adjust_factors(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     """Forward and backward factors of every fund for one date."""
     from fundlake.plans.daily import default_run_date
     day = day or default_run_date(spark, root)
-    closes = P.decode_adjusted_closes_from(read_table(spark, root, "vendor_payloads"))
+    closes = closes_of_day(read_table(spark, root, "vendor_payloads"), day)
     return daily_factor_rows(closes, read_table(spark, root, "trade_calendar"), day)
 
 

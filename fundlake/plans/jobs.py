@@ -22,16 +22,17 @@ from fundlake.operators.market import premium_rate as premium_of
 from fundlake.operators.sets import union_batches
 from fundlake.plans import backfill as B
 from fundlake.plans import daily as D
-from fundlake.plans.factors import daily_factor_rows
+from fundlake.plans.factors import closes_of_day, daily_factor_rows
 from fundlake.plans.reference import universe
+from fundlake.plans.responses import known_responses
 from fundlake.plans.turnover import turnover_history
 from fundlake.schemas import RUN_RESULTS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export as X
 from fundlake.sinks.spool import Spool, write_or_spool
 from fundlake.sinks.store import TableStore, remove_own_path
-from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
+from fundlake.together import run_together
 
 
 def results_frame(spark: SparkSession, results: list[B.JobResult], run_date: dt.date | None,
@@ -63,17 +64,23 @@ def run_history_backfill(spark: SparkSession, root: str, store: TableStore) -> l
     payloads = read_table(spark, root, "vendor_payloads")
     master, taxonomy = read_table(spark, root, "fund_master"), read_table(spark, root, "fund_taxonomy")
     store.create_tables()
-    return [
-        _guard("backfill_etf_daily", "etf_daily", lambda: B.backfill_etf_daily_job(spark, payloads, store)),
-        _guard("backfill_index_daily", "index_daily",
-               lambda: B.backfill_index_daily_job(spark, payloads, store)),
-        _guard("backfill_adjust_factor", "adjust_factor",
-               lambda: B.backfill_adjust_factor_job(spark, payloads, store)),
-        _guard("backfill_etf_nav", "etf_nav", lambda: B.backfill_etf_nav_job(spark, payloads, store)),
-        _guard("backfill_etf_premium", "etf_premium", lambda: B.backfill_etf_premium_job(spark, store)),
-        _guard("metadata_refresh", "etf_metadata",
-               lambda: B.metadata_refresh_job(spark, master, taxonomy, store)),
-    ]
+    responses = known_responses(store, payloads)  # read once, before the jobs that share it
+    jobs = {
+        "backfill_etf_daily": ("etf_daily", lambda: B.backfill_etf_daily_job(spark, responses, store)),
+        "backfill_index_daily": ("index_daily", lambda: B.backfill_index_daily_job(spark, responses, store)),
+        "backfill_adjust_factor": ("adjust_factor", lambda: B.backfill_adjust_factor_job(spark, responses, store)),
+        "backfill_etf_nav": ("etf_nav", lambda: B.backfill_etf_nav_job(spark, responses, store)),
+        "metadata_refresh": ("etf_metadata", lambda: B.metadata_refresh_job(spark, master, taxonomy, store)),
+    }
+    results = _guarded_together(spark, jobs)
+    premium = _guard("backfill_etf_premium", "etf_premium", lambda: B.backfill_etf_premium_job(spark, store))
+    return [*results[:-1], premium, results[-1]]
+
+
+def _guarded_together(spark: SparkSession, jobs: dict) -> list[B.JobResult]:
+    """Run pipelines (name: table, function) that write different tables at the same time."""
+    return list(run_together(spark, {
+        name: (lambda name=name, table=table, job=job: _guard(name, table, job)) for name, (table, job) in jobs.items()}).values())
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
@@ -182,8 +189,9 @@ def backfill_etf_premium(spark: SparkSession, root: str) -> DataFrame:
     """Stored premium after backfilling bars and NAV."""
     store = fresh_store(spark, "premium")
     payloads = read_table(spark, root, "vendor_payloads")
-    B.backfill_etf_daily_job(spark, payloads, store)
-    B.backfill_etf_nav_job(spark, payloads, store)
+    responses = known_responses(store, payloads)
+    run_together(spark, {"etf_daily": lambda: B.backfill_etf_daily_job(spark, responses, store),
+                         "etf_nav": lambda: B.backfill_etf_nav_job(spark, responses, store)})
     B.backfill_etf_premium_job(spark, store)
     return store.read("etf_premium")
 
@@ -326,7 +334,7 @@ def daily_index_job(spark: SparkSession, root: str, store: TableStore, day: dt.d
 def daily_factor_job(spark: SparkSession, root: str, store: TableStore, day: dt.date) -> B.JobResult:
     """Adjustment factors of one date; an empty result is a success."""
     t0 = time.time()
-    closes = P.decode_adjusted_closes_from(read_table(spark, root, "vendor_payloads"))
+    closes = closes_of_day(read_table(spark, root, "vendor_payloads"), day)
     n = write_or_spool(store, daily_factor_rows(closes, read_table(spark, root, "trade_calendar"), day), "adjust_factor")
     return B.JobResult("adjust_factor", "adjust_factor", True, n, elapsed_seconds=time.time() - t0)
 
@@ -353,21 +361,21 @@ def run_daily_update(spark: SparkSession, root: str, store: TableStore, day: dt.
                      export_dir: str | None = None, run_id: int | None = None) -> DataFrame:
     """Refresh all six tables for one trading date and export them.
 
-    Each pipeline runs on its own: a failure is recorded in its result row
-    and the others still run. Rejected deliveries go to the quarantine. Batches
+    Pipelines of different tables run at the same time and on their own: a failure is
+    recorded in its result row and the others still run. Rejected deliveries go to the quarantine. Batches
     that an earlier run could not write are replayed first."""
     store.create_tables()
     for table in ("etf_daily", "index_daily", "adjust_factor", "etf_nav", "etf_premium"):
         Spool(store).replay(table)
-    results = [
-        _guard("etf_daily", "etf_daily", lambda: daily_etf_job(spark, root, store, day)),
-        _guard("index_daily", "index_daily", lambda: daily_index_job(spark, root, store, day)),
-        _guard("adjust_factor", "adjust_factor", lambda: daily_factor_job(spark, root, store, day)),
-        _guard("etf_nav", "etf_nav", lambda: daily_nav_job(spark, root, store, day)),
-        _guard("etf_premium", "etf_premium", lambda: daily_premium_job(spark, store, day)),
-        _guard("metadata_refresh", "etf_metadata", lambda: B.metadata_refresh_job(
+    results = _guarded_together(spark, {
+        "etf_daily": ("etf_daily", lambda: daily_etf_job(spark, root, store, day)),
+        "index_daily": ("index_daily", lambda: daily_index_job(spark, root, store, day)),
+        "adjust_factor": ("adjust_factor", lambda: daily_factor_job(spark, root, store, day)),
+        "etf_nav": ("etf_nav", lambda: daily_nav_job(spark, root, store, day)),
+        "metadata_refresh": ("etf_metadata", lambda: B.metadata_refresh_job(
             spark, read_table(spark, root, "fund_master"), read_table(spark, root, "fund_taxonomy"), store)),
-    ]
+    })
+    results.append(_guard("etf_premium", "etf_premium", lambda: daily_premium_job(spark, store, day)))
     if export_dir:
         def export():
             t0 = time.time()

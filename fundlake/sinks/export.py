@@ -4,9 +4,12 @@ as a single file, and a JSON manifest of the run.
 Per-symbol files are written by one distributed job per table:
 ``repartition(file_key)`` sends all rows of a fund to one task, which writes
 them in date order into that fund's folder; the part files are then moved to
-``<table>/<file_key>.parquet`` (a metadata-only rename per fund). A fund's
-stored history is bounded by the calendar span, so no task holds more than
+``<table>/<file_key>.parquet``, many at a time (a metadata-only rename per fund). A
+fund's stored history is bounded by the calendar span, so no task holds more than
 one fund's few thousand rows per file.
+
+An export with a name can be resumed after a stop: tables that were written are not
+written again, and only files that are still in their scratch folder are moved.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.sets import union_batches
 from fundlake.schemas import FACT_TABLES, STORED_SCHEMAS
-from fundlake.sinks.store import TableStore, hadoop_path, remove_own_path
+from fundlake.sinks.store import TableStore, hadoop_path, path_exists, remove_own_path, write_text
+from fundlake.together import run_together
 
 
 def file_key(symbol) -> F.Column:
@@ -28,21 +33,36 @@ def file_key(symbol) -> F.Column:
     return F.translate(symbol, ".:", "__")
 
 
-def _move_parts(spark: SparkSession, written: str, target: str) -> None:
-    """Move ``written/file_key=K/part-*.parquet`` to ``target/K.parquet``."""
+#: Files that are moved at a time.
+MOVES = 16
+
+
+def _mover(spark: SparkSession, folder: str):
+    """A function that moves one file and replaces the target; it raises when it fails."""
     jvm = spark.sparkContext._jvm
-    src, fs = hadoop_path(spark, written)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+    _, fs = hadoop_path(spark, folder)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
     replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/file_key=*/part-*.parquet")) or []:
-        path = status.getPath()
-        key = path.getParent().getName().split("=", 1)[1]
-        key = jvm.java.net.URLDecoder.decode(key, "UTF-8")
-        # Raises when it fails, and replaces the file of an earlier export.
-        files.rename(path, jvm.org.apache.hadoop.fs.Path(f"{target}/{key}.parquet"), replace)
-    remove_own_path(spark, written)
+    return lambda source, name: files.rename(source, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet"), replace)
+
+
+def _part_files(spark: SparkSession, pattern: str) -> list:
+    path, fs = hadoop_path(spark, pattern)
+    return [status.getPath() for status in fs.globStatus(path) or []]
+
+
+def _move_parts(spark: SparkSession, written: str, target: str) -> None:
+    """Move ``written/file_key=K/part-*.parquet`` to ``target/K.parquet``. A file that
+    has been moved is gone from ``written``, so a repeated call moves the rest."""
+    move, decode = _mover(spark, target), spark.sparkContext._jvm.java.net.URLDecoder.decode
+
+    def move_one(path) -> None:
+        move(path, decode(path.getParent().getName().split("=", 1)[1], "UTF-8"))
+
+    with ThreadPoolExecutor(MOVES) as threads:
+        list(threads.map(move_one, _part_files(spark, f"{written}/file_key=*/part-*.parquet")))
 
 
 def _drop_empty_scratch(spark: SparkSession, out_dir: str) -> None:
@@ -52,15 +72,20 @@ def _drop_empty_scratch(spark: SparkSession, out_dir: str) -> None:
         fs.delete(path, False)
 
 
-def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str) -> DataFrame:
+def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, name: str | None = None) -> DataFrame:
     """Write one table as one file per symbol; returns (table_name, file_key,
-    record_count) read back from the written files."""
+    record_count) read back from the written files. With a ``name``, an export of that
+    name that was stopped goes on where it was."""
     target = f"{out_dir.rstrip('/')}/{table}"
-    written = f"{out_dir.rstrip('/')}/_writing/{table}-{uuid.uuid4().hex}"
-    keyed = df.withColumn("file_key", file_key(F.col("symbol")))
-    (keyed.repartition("file_key").sortWithinPartitions("file_key", "date")
-     .write.mode("overwrite").partitionBy("file_key").parquet(written))
+    written = f"{out_dir.rstrip('/')}/_writing/{table}-{name or uuid.uuid4().hex}"
+    resumed = path_exists(spark, f"{written}/_SUCCESS")
+    if not resumed:
+        keyed = df.withColumn("file_key", file_key(F.col("symbol")))
+        (keyed.repartition("file_key").sortWithinPartitions("file_key", "date")
+         .write.mode("overwrite").partitionBy("file_key").parquet(written))
     _move_parts(spark, written, target)
+    if not name:  # a named one stays, as the sign that this table is finished
+        remove_own_path(spark, written)
     return exported_files(spark, table, target)
 
 
@@ -78,25 +103,27 @@ def exported_files(spark: SparkSession, table: str, target: str) -> DataFrame:
 
 
 def export_by_symbol(spark: SparkSession, store: TableStore, out_dir: str,
-                     tables=FACT_TABLES) -> tuple[DataFrame, list[dict]]:
-    """Export every fact table in full, one file per symbol.
+                     tables=FACT_TABLES, name: str | None = None) -> tuple[DataFrame, list[dict]]:
+    """Export every fact table in full, one file per symbol, several tables at a time.
 
     Returns the per-file counts and a report per table; a table whose read or
     write fails is reported as a failure, never as zero rows."""
-    parts, reports = [], []
-    for table in tables:
+
+    def export(table: str) -> tuple[list, dict]:
         try:
             if not store.exists(table):
                 raise FileNotFoundError(f"stored table {table} is missing")
-            counts = export_table(spark, store.read(table), table, out_dir).cache()
+            counts = export_table(spark, store.read(table), table, out_dir, name).cache()
             totals = counts.agg(F.sum("record_count"), F.count(F.lit(1))).first()
-            parts.append(counts)
-            reports.append({"table_name": table, "success": True, "record_count": int(totals[0] or 0),
-                            "file_count": int(totals[1]), "output_dir": f"{out_dir}/{table}",
-                            "last_updated": dt.datetime.now()})
+            return [counts], {"table_name": table, "success": True, "record_count": int(totals[0] or 0),
+                              "file_count": int(totals[1]), "output_dir": f"{out_dir}/{table}",
+                              "last_updated": dt.datetime.now()}
         except Exception as exc:
-            reports.append({"table_name": table, "success": False, "error": str(exc)})
+            return [], {"table_name": table, "success": False, "error": str(exc)}
+
+    done = run_together(spark, {table: (lambda table=table: export(table)) for table in tables})
     _drop_empty_scratch(spark, out_dir)
+    parts, reports = [c for counts, _ in done.values() for c in counts], [report for _, report in done.values()]
     if not parts:
         return spark.createDataFrame([], "table_name string, file_key string, record_count bigint"), reports
     return union_batches(*parts), reports
@@ -108,15 +135,9 @@ def export_metadata(spark: SparkSession, store: TableStore, out_dir: str) -> tup
     written = f"{out_dir.rstrip('/')}/_writing/metadata-{uuid.uuid4().hex}"
     df = store.read("etf_metadata")
     df.coalesce(1).write.mode("overwrite").parquet(written)
-    jvm = spark.sparkContext._jvm
-    src, fs = hadoop_path(spark, written)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{written}/part-*.parquet")) or []
-    for status in parts:
-        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{target}/etf_metadata.parquet"))
+    move = _mover(spark, target)
+    for path in _part_files(spark, f"{written}/part-*.parquet"):
+        move(path, "etf_metadata")
     remove_own_path(spark, written)
     _drop_empty_scratch(spark, out_dir)
     count = spark.read.schema(STORED_SCHEMAS["etf_metadata"]).parquet(
@@ -142,11 +163,7 @@ def write_manifest(spark: SparkSession, out_dir: str, reports: list[dict], store
             "output_dir": r["output_dir"], "last_updated": r["last_updated"].isoformat(),
         } for r in ok},
     }
-    jvm = spark.sparkContext._jvm
-    path, fs = hadoop_path(spark, f"{out_dir.rstrip('/')}/manifest.json")
-    stream = fs.create(path, True)
-    stream.write(bytearray(json.dumps(doc, ensure_ascii=False, indent=2).encode("utf-8")))
-    stream.close()
+    write_text(spark, f"{out_dir.rstrip('/')}/manifest.json", json.dumps(doc, ensure_ascii=False, indent=2))
     rows = [(r["table_name"], r["record_count"], r["file_count"], r["output_dir"], r["last_updated"], generated)
             for r in ok]
     return spark.createDataFrame(rows, "table_name string, record_count bigint, file_count bigint, "

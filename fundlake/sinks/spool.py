@@ -7,7 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from fundlake.schemas import STORED_SCHEMAS
 from fundlake.sinks.store import TableStore, path_exists
 
 
@@ -47,11 +46,10 @@ class Spool:
         batch. The first failure ends the replay, so that no older batch can later
         overwrite a newer one."""
         spark = self.store.spark
-        schema = STORED_SCHEMAS[table]
         rows = []
         for batch_id in self.pending(table):
             try:
-                batch = spark.read.schema(schema).parquet(f"{self.root}/{table}/{batch_id}")
+                batch = spark.read.parquet(f"{self.root}/{table}/{batch_id}")  # versions included, where it has them
                 keys = ("symbol",) if table == "etf_metadata" else ("date", "symbol")
                 n = self.store.upsert(batch, table, keys=keys)
                 self.store.mark_done(f"spool:{table}", spark.createDataFrame([(batch_id,)], "unit string"))

@@ -17,14 +17,20 @@ An upsert replaces whole rows by key:
    overwrite; untouched partitions are never read or written.
 
 Replaying the same batch gives the same table, so a retried job is safe. If
-step 3 fails halfway, the merged rows stay in ``<root>/_unfinished`` and the next
-write to the table completes them first.
+step 3 fails halfway, the merged rows stay in ``<root>/_unfinished``, with the list of
+the partitions they replace, and the next write to the table completes them first.
 Only one writer per table is expected at a time.
+
+Facts are stored with ``ingest_seq``, the delivery number of the row's source, where the
+batch has one. A stored row never gives way to one with a lower number, so a batch that is
+written late, after an outage say, cannot undo newer rows. Reads leave the column out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import threading
 import time
 import uuid
 
@@ -37,6 +43,7 @@ from fundlake.schemas import PROGRESS, QUARANTINE, RUN_RESULTS, STORED_SCHEMAS
 
 DEFAULT_BUCKETS = 4
 PARTITION_COLUMNS = ("month", "bucket")
+VERSION = "ingest_seq"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -57,6 +64,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one that is there."""
+    p, fs = hadoop_path(spark, path)
+    stream = fs.create(p, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
 def symbol_bucket(symbol, buckets: int):
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
@@ -68,6 +83,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = self._saved_buckets() or buckets
+        self._logging = threading.Lock()
 
     def _saved_buckets(self) -> int | None:
         """The bucket count that the store was first written with; keys would be
@@ -77,7 +93,9 @@ class TableStore:
         return self.spark.read.schema("buckets int").parquet(f"{self.root}/_buckets").first()[0]
 
     def _save_buckets(self) -> None:
-        if not path_exists(self.spark, f"{self.root}/_buckets"):
+        with self._logging:
+            if path_exists(self.spark, f"{self.root}/_buckets"):
+                return
             rows = self.spark.createDataFrame([(self.buckets,)], "buckets int")
             rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_buckets")
 
@@ -111,7 +129,7 @@ class TableStore:
         schema = STORED_SCHEMAS[table]
         if table == "etf_metadata":
             return schema
-        return T.StructType(schema.fields + [T.StructField("month", T.StringType()),
+        return T.StructType(schema.fields + [T.StructField(VERSION, T.LongType()), T.StructField("month", T.StringType()),
                                              T.StructField("bucket", T.IntegerType())])
 
     def read_physical(self, table: str) -> DataFrame:
@@ -143,23 +161,35 @@ class TableStore:
 
     def complete_unfinished(self, table: str) -> None:
         """Write the merged rows that an earlier write to the table left behind when
-        it failed: they hold all rows of the partitions it was replacing."""
+        it failed: they hold all rows of the partitions it was replacing. What is
+        completed is noted in the progress log; its folder stays, as it is from another run."""
         base, fs = hadoop_path(self.spark, f"{self.root}/_unfinished/{table}")
         if not fs.exists(base):
             return
         names = sorted(s.getPath().getName() for s in fs.listStatus(base))
         done = {r[0] for r in self.finished_units(f"unfinished:{table}").collect()} if names else set()
         for name in names:
-            folder = f"{base}/{name}"
-            if name in done or not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            rows = f"{base}/{name}/rows"
+            if name in done or not path_exists(self.spark, f"{rows}/_SUCCESS"):
                 continue
-            merged = self.spark.read.schema(self._stored_schema(table)).parquet(folder)
+            merged = self.spark.read.schema(self._stored_schema(table)).parquet(rows)
             if table == "etf_metadata":
                 merged.coalesce(1).write.mode("overwrite").parquet(self.path(table))
             else:
-                self._write_partitions(merged, table)
+                replaced = json.loads(self.spark.read.text(f"{base}/{name}/partitions.json").first()[0])
+                self._replace_partitions(merged, table, [(month, bucket) for month, bucket in replaced])
             self.mark_done(f"unfinished:{table}", self.spark.createDataFrame([(name,)], "unit string"))
 
+    def _replace_partitions(self, merged: DataFrame, table: str, replaced: list[tuple[str, int]]) -> None:
+        """Put the merged rows in place of all rows of the replaced partitions."""
+        # A dynamic overwrite leaves partitions alone for which it has no rows.
+        filled = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
+        for month, bucket in sorted(set(replaced) - filled):
+            empty = merged.drop(*PARTITION_COLUMNS).limit(0).coalesce(1)
+            (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(f"{self.path(table)}/month={month}/bucket={bucket}"))
+        self._write_partitions(merged, table)
+
     def _with_partitions(self, df: DataFrame) -> DataFrame:
         return df.withColumn("month", month_key(F.col("date"))).withColumn(
             "bucket", symbol_bucket(F.col("symbol"), self.buckets))
@@ -197,26 +227,24 @@ class TableStore:
         if table == "etf_metadata":
             return self._replace_dimension(batch, keys)
         public = [f.name for f in STORED_SCHEMAS[table].fields]
+        versioned = VERSION in batch.columns
+        version = F.col(VERSION).cast("long") if versioned else F.lit(None).cast("long")
         staging = self._staging()
         try:
-            staged = self.stage(self._with_partitions(batch.select(*public)), f"{staging}/batch")
+            staged = self.stage(self._with_partitions(batch.select(*public, version.alias(VERSION))), f"{staging}/batch")
             touched_src = staged.select(*PARTITION_COLUMNS)
-            drop_keys = staged.select(*keys)
-            if replace_keys is not None:
-                rk = self.stage(self._with_partitions(replace_keys.select(*keys)), f"{staging}/replace")
-                touched_src = touched_src.unionByName(rk.select(*PARTITION_COLUMNS))
-                drop_keys = drop_keys.unionByName(rk.select(*keys))
             # One row per (month, bucket): bounded by the calendar span times
             # the bucket count, so it is safe to bring to the driver.
             per_part = staged.groupBy(*PARTITION_COLUMNS).count().collect()
             count = sum(r["count"] for r in per_part)
             touched = {(r[0], r[1]) for r in per_part}
             if replace_keys is not None:
+                replace_keys = self.stage(self._with_partitions(replace_keys.select(*keys)), f"{staging}/replace")
+                touched_src = touched_src.unionByName(replace_keys.select(*PARTITION_COLUMNS))
                 touched |= {(r[0], r[1]) for r in touched_src.distinct().collect()}
-            touched = sorted(touched)
             if not touched:
                 return count
-            existing = self._existing_partitions(table, touched)
+            existing = self._existing_partitions(table, sorted(touched))
             if not existing:
                 # Only new partitions: nothing stored to merge with.
                 self._write_partitions(staged, table)
@@ -226,17 +254,18 @@ class TableStore:
             old = self.read_physical(table).where(
                 F.col("month").isin(*months) & F.col("bucket").isin(*buckets))
             old = old.join(F.broadcast(touched_src.distinct()), list(PARTITION_COLUMNS), "left_semi")
-            kept = old.join(drop_keys.distinct(), list(keys), "left_anti")
-            merged = kept.unionByName(staged)
+            if versioned:
+                newer = old.select(*keys, F.col(VERSION).alias("stored_seq")).join(staged.select(*keys, VERSION), list(keys))
+                newer = self.stage(newer.where(F.col("stored_seq") > F.col(VERSION)).select(*keys), f"{staging}/newer")
+                staged = staged.join(newer, list(keys), "left_anti")
+            drop_keys = staged.select(*keys)
+            if replace_keys is not None:
+                drop_keys = drop_keys.unionByName(replace_keys.select(*keys))
+            merged = old.join(drop_keys.distinct(), list(keys), "left_anti").unionByName(staged)
             unfinished = self._unfinished(table)
-            merged = self.stage(merged.select(*[f.name for f in self._stored_schema(table)]), unfinished)
-            # A dynamic overwrite leaves partitions alone for which it has no rows.
-            filled = {(r[0], r[1]) for r in merged.select(*PARTITION_COLUMNS).distinct().collect()}
-            for month, bucket in set(existing) - filled:
-                empty = merged.drop(*PARTITION_COLUMNS).limit(0).coalesce(1)
-                (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                 .parquet(f"{self.path(table)}/month={month}/bucket={bucket}"))
-            self._write_partitions(merged, table)
+            write_text(self.spark, f"{unfinished}/partitions.json", json.dumps(existing))
+            merged = self.stage(merged.select(*[f.name for f in self._stored_schema(table)]), f"{unfinished}/rows")
+            self._replace_partitions(merged, table, existing)
             remove_own_path(self.spark, unfinished)
             return count
         finally:
@@ -251,7 +280,7 @@ class TableStore:
             old = self.read_physical("etf_metadata")
             merged = old.join(staged.select(*keys), list(keys), "left_anti").unionByName(staged)
             unfinished = self._unfinished("etf_metadata")
-            merged_staged = self.stage(merged, unfinished)
+            merged_staged = self.stage(merged, f"{unfinished}/rows")
             merged_staged.coalesce(1).write.mode("overwrite").parquet(self.path("etf_metadata"))
             remove_own_path(self.spark, unfinished)
             return count
@@ -260,7 +289,8 @@ class TableStore:
 
     # ------------------------------------------------------------ logs
     def _append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(f"{self.root}/_{name}")
+        with self._logging:  # two appends to one folder would remove each other's unfinished files
+            df.write.mode("append").parquet(f"{self.root}/_{name}")
 
     def _read_log(self, name: str, schema: T.StructType) -> DataFrame:
         path = f"{self.root}/_{name}"

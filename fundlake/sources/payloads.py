@@ -1,11 +1,11 @@
 """Decoders for landed vendor responses (``vendor_payloads``).
 
 Each response is one row with its request parameters and a long ``body``.
-Decoding is a narrow projection: the JSON is parsed with ``from_json``
-against a fixed schema, HTML tables are read with ``regexp_extract_all``,
-and bars are exploded into rows, all JVM-side with no Python in the task.
-A response of the wrong shape yields no rows; its request then appears in
-the retry set.
+``read_responses`` reads every body once, into its bar list or its NAV table
+rows; the decoders, page plans and request outcomes all start from there. JSON
+is parsed with ``from_json`` against fixed schemas and HTML tables are cut with
+``split``, all JVM-side with no Python in the task. A response of the wrong shape
+yields no rows; its request then appears in the retry set.
 
 Bar elements are ``[date, open, close, high, low, volume]`` as text: close
 comes before high.
@@ -31,13 +31,31 @@ PAGES = r"pages:([0-9]+)"
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
 
+REQUEST_KEYS = ("dataset", "code", "adjust", "start_date", "end_date", "page")
+
 
 def bar_entry(body: Column, key: Column) -> Column:
     """The ``data.<key>`` object of a bar response, NULL for any other shape. Only
     that object has to have the expected form, whatever lies beside it; a body that
     is not JSON as a whole gives nothing."""
-    own = F.call_function("get_json_object", body, F.concat(F.lit("$.data['"), key, F.lit("']")))
-    return F.when(F.json_object_keys(body).isNotNull(), F.from_json(own, _ENTRY))
+    return F.from_json(F.from_json(body, "data map<string,string>")["data"][key], _ENTRY)
+
+
+def read_responses(payloads: DataFrame) -> DataFrame:
+    """What the body of each response holds: ``bars``, the list for the requested
+    adjustment, ``nav_rows`` and ``pages`` of a NAV page; NULL where there is none and
+    for a status other than 200. Rows that were read before are returned as they are."""
+    if "body" not in payloads.columns:
+        return payloads
+    dataset, body = F.col("dataset"), F.when(F.col("status") == 200, F.col("body"))
+    key = F.when(dataset == "index_bars", F.regexp_replace("code", r"\.", "")).otherwise(vendor_code(F.col("code")))
+    read = payloads.select(
+        *REQUEST_KEYS, "ingest_seq", "status",
+        F.when(dataset.isin("etf_bars", "index_bars"), bar_entry(body, key)).alias("entry"),
+        F.when(dataset == "nav", nav_table_rows(body)).alias("nav_rows"),
+        F.when(dataset == "nav", page_count(body)).alias("pages"))
+    adjust = F.when(dataset == "etf_bars", F.col("adjust"))
+    return read.select(*REQUEST_KEYS, "ingest_seq", "status", adjusted_list(F.col("entry"), adjust).alias("bars"), "nav_rows", "pages")
 
 
 def adjusted_list(entry: Column, adjust: Column) -> Column:
@@ -91,18 +109,11 @@ def _bar_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def etf_bar_payloads(payloads: DataFrame) -> DataFrame:
-    """Unadjusted fund-bar responses with their usable bar list."""
-    src = payloads.where((F.col("dataset") == "etf_bars") & (F.col("adjust") == "") & (F.col("status") == 200))
-    entry = bar_entry(F.col("body"), vendor_code(F.col("code")))
-    usable, _ = decode_outcome(entry["day"], _full_bar_ok)
-    return src.select("ingest_seq", "code", "start_date", "end_date", usable.alias("bars"))
-
-
 def decode_etf_bars_from(payloads: DataFrame) -> DataFrame:
     """One row per bar of every well-formed unadjusted fund-bar response."""
-    src = etf_bar_payloads(payloads)
-    return _bar_rows(src.select("ingest_seq", "code", F.explode("bars").alias("bar")))
+    src = read_responses(payloads).where((F.col("dataset") == "etf_bars") & (F.col("adjust") == "") & (F.col("status") == 200))
+    usable, _ = decode_outcome(F.col("bars"), _full_bar_ok)
+    return _bar_rows(src.select("ingest_seq", "code", F.explode(usable).alias("bar")))
 
 
 def decode_etf_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -112,9 +123,8 @@ def decode_etf_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_index_bars_from(payloads: DataFrame) -> DataFrame:
     """One row per bar of every well-formed index-bar response."""
-    src = payloads.where((F.col("dataset") == "index_bars") & (F.col("status") == 200))
-    entry = bar_entry(F.col("body"), F.regexp_replace(F.col("code"), r"\.", ""))
-    usable, _ = decode_outcome(entry["day"], _full_bar_ok)
+    src = read_responses(payloads).where((F.col("dataset") == "index_bars") & (F.col("status") == 200))
+    usable, _ = decode_outcome(F.col("bars"), _full_bar_ok)
     rows = src.select("ingest_seq", text_after_dot(F.col("code")).alias("code"),
                       F.explode(usable).alias("bar"))
     return _bar_rows(rows)
@@ -128,9 +138,8 @@ def decode_index_bars(spark: SparkSession, root: str) -> DataFrame:
 def adjusted_close_rows(payloads: DataFrame) -> DataFrame:
     """(ingest_seq, date, code, adjust, close) per bar of every well-formed
     raw, forward- or backward-adjusted close history."""
-    src = payloads.where((F.col("dataset") == "etf_bars") & (F.col("status") == 200))
-    entry = bar_entry(F.col("body"), vendor_code(F.col("code")))
-    usable, _ = decode_outcome(adjusted_list(entry, F.col("adjust")), _close_ok)
+    src = read_responses(payloads).where((F.col("dataset") == "etf_bars") & (F.col("status") == 200))
+    usable, _ = decode_outcome(F.col("bars"), _close_ok)
     rows = src.select("ingest_seq", "code", "adjust", F.explode(usable).alias("bar"))
     return rows.select("ingest_seq", trade_date(F.col("bar")[0]).alias("date"), "code", "adjust",
                        text_to_double(F.col("bar")[2]).alias("close"))
@@ -138,7 +147,10 @@ def adjusted_close_rows(payloads: DataFrame) -> DataFrame:
 
 def decode_adjusted_closes_from(payloads: DataFrame) -> DataFrame:
     """Latest close per (code, adjustment, date) from close histories."""
-    rows = adjusted_close_rows(payloads)
+    return latest_closes(adjusted_close_rows(payloads))
+
+
+def latest_closes(rows: DataFrame) -> DataFrame:
     return keep_latest(rows, ["code", "adjust", "date"]).select("date", "code", "adjust", "close")
 
 
@@ -153,8 +165,8 @@ def nav_table_rows(body: Column) -> Column:
     """Array of (date, nav, acc_nav) structs read from a NAV page: the page is cut
     into table rows and each row into cells. A row counts when its first cell is a
     date and the next two hold a number's characters; a malformed number is NULL."""
-    table_rows = F.slice(F.split(body, "<tr>"), 2, 1_000_000)
-    cells = F.transform(table_rows, lambda r: F.transform(
+    pieces = F.split(body, "<tr>")
+    cells = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(0))), lambda r: F.transform(
         F.slice(F.split(r, "</td>", 4), 1, 3), lambda c: F.split(F.ltrim(c), ">", 2)))
     read = F.transform(F.filter(cells, lambda r: F.size(r) == 3), lambda r: F.struct(
         F.when((r[0][0] == "<td") & (F.length(r[0][1]) == 10), iso_date(r[0][1])).alias("date"),
@@ -167,8 +179,8 @@ def nav_table_rows(body: Column) -> Column:
 
 def extract_nav_rows_from(payloads: DataFrame) -> DataFrame:
     """One row per NAV table row per status-200 NAV response."""
-    src = payloads.where((F.col("dataset") == "nav") & (F.col("status") == 200))
-    rows = src.select("ingest_seq", "code", F.inline(nav_table_rows(F.col("body"))))
+    src = read_responses(payloads).where((F.col("dataset") == "nav") & (F.col("status") == 200))
+    rows = src.select("ingest_seq", "code", F.inline("nav_rows"))
     return rows.select("ingest_seq", "code", "date", "nav", "acc_nav")
 
 
@@ -185,10 +197,10 @@ def page_count(body: Column) -> Column:
 
 def nav_page_plan_from(payloads: DataFrame) -> DataFrame:
     """Every NAV page each request range needs, from its latest first page."""
-    first = payloads.where((F.col("dataset") == "nav") & (F.col("page") == 1) & (F.col("status") == 200))
-    latest = keep_latest(first.select("code", "start_date", "end_date", "ingest_seq", "body"),
+    first = read_responses(payloads).where((F.col("dataset") == "nav") & (F.col("page") == 1) & (F.col("status") == 200))
+    latest = keep_latest(first.select("code", "start_date", "end_date", "ingest_seq", "pages"),
                          ["code", "start_date", "end_date"])
-    n = page_count(F.col("body"))
+    n = F.col("pages")
     pages = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     return latest.select("code", "start_date", "end_date", F.explode(pages).alias("page"))
 
@@ -200,28 +212,20 @@ def nav_page_plan(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- outcomes
 
-REQUEST_KEYS = ("dataset", "code", "adjust", "start_date", "end_date", "page")
-
-
 def payload_outcomes(payloads: DataFrame) -> DataFrame:
     """Outcome of every response: ``ok`` when its decoder yields a row,
     ``empty`` for a well-formed empty bar list, else ``failed``."""
-    body, ds, adjust = F.col("body"), F.col("dataset"), F.col("adjust")
-    etf_entry = bar_entry(body, vendor_code(F.col("code")))
-    idx_entry = bar_entry(body, F.regexp_replace(F.col("code"), r"\.", ""))
-    _, etf_out = decode_outcome(etf_entry["day"], _full_bar_ok)
-    _, adj_out = decode_outcome(adjusted_list(etf_entry, adjust), _close_ok)
-    _, idx_out = decode_outcome(idx_entry["day"], _full_bar_ok)
-    nav_out = F.when(F.size(nav_table_rows(body)) > 0, F.lit(OK)).otherwise(F.lit(FAILED))
+    ds, adjust = F.col("dataset"), F.col("adjust")
+    _, bars_out = decode_outcome(F.col("bars"), _full_bar_ok)
+    _, closes_out = decode_outcome(F.col("bars"), _close_ok)
     outcome = (
         F.when(F.col("status") != 200, F.lit(FAILED))
-        .when((ds == "etf_bars") & (adjust == ""), etf_out)
-        .when((ds == "etf_bars") & adjust.isin("qfq", "hfq"), adj_out)
-        .when(ds == "index_bars", idx_out)
-        .when(ds == "nav", nav_out)
+        .when(((ds == "etf_bars") & (adjust == "")) | (ds == "index_bars"), bars_out)
+        .when((ds == "etf_bars") & adjust.isin("qfq", "hfq"), closes_out)
+        .when((ds == "nav") & (F.size("nav_rows") > 0), F.lit(OK))
         .otherwise(F.lit(FAILED))
     )
-    return payloads.select(*REQUEST_KEYS, "ingest_seq", outcome.alias("outcome"))
+    return read_responses(payloads).select(*REQUEST_KEYS, "ingest_seq", outcome.alias("outcome"))
 
 
 def request_outcomes(payloads: DataFrame) -> DataFrame:
