@@ -15,8 +15,10 @@ from fundlake.llm.tables import documents, staged
 
 #: Rounds of moves; they stop early when nothing moves any more.
 ROUNDS = 6
-#: A set of copies larger than this share of a shard is kept together in parts.
-LARGEST_PART = 0.25
+#: Copies up to this share of a shard stay together; larger sets are cut into parts of the second share.
+WHOLE_SHARE, PART_SHARE = 0.25, 0.01
+#: How far a shard may exceed its equal share before copies in it are laid out one by one.
+SLACK = 1.005
 #: Documents without links are placed in turns, from those above the first of these shares of a shard down.
 FILL_SHARES = (1 / 50, 1 / 400, 1 / 3000, 0.0)
 #: Rows that are numbered together by one task.
@@ -125,18 +127,32 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("crc"), F.xxhash64(text).alias("link"))
     rows = staged(rows, "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    part_bytes = max(LARGEST_PART * total / shards, 1.0)
+    share = max(total / shards, 1.0)
     copies = rows.groupBy("link", "crc", "size").agg(F.count("*").alias("copies"))
-    copies = copies.where("copies > 1").withColumn("parts", F.ceil(F.col("copies") * F.col("size") / part_bytes))
+    bytes_ = F.col("copies") * F.col("size")
+    parts = F.when(bytes_ <= WHOLE_SHARE * share, 1).otherwise(F.ceil(bytes_ / (PART_SHARE * share)))
+    copies = copies.where("copies > 1").withColumn("parts", parts)
     rows = staged(rows.join(copies, ["link", "crc", "size"], "left"), "links")
     part = F.xxhash64("link", "crc", "size", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     linked = rows.where("copies is not null").select("doc_id", "size", "crc", part.alias("part"))
-    placed = _running(propagate(linked, shards, total / shards), ["shard"], F.col("size"), ["part", "doc_id"])
-    placed = staged(placed, "gathered")
-    # What lies beyond a shard's share, because chance let in too much, is laid out anew.
-    fits, row = F.col("before") + F.col("size") <= total / shards, ["doc_id", "size", "crc"]
-    single = rows.where("copies is null").select(*row).unionByName(placed.where(~fits).select(*row))
-    placed = fill(placed.where(fits).select(*row, "shard"), single, shards, total)
+    placed, row = propagate(linked, shards, share), ["doc_id", "size", "crc"]
+
+    # What lies beyond a shard's share, because chance let in too much, is laid out anew with
+    # the single documents: first whole parts, and single copies only if shards stay uneven.
+    units = placed.groupBy("part", "shard").agg(F.sum("size").alias("size"))
+    units = staged(_running(units, ["shard"], F.col("size"), ["part"]), "parts")
+    settled = F.col("before") + F.col("size") <= share
+    loose = units.where(~settled).select(F.col("part").alias("doc_id"), "size", F.lit(None).cast("long").alias("crc"))
+    single = rows.where("copies is null").select(*row)
+    filled = fill(units.where(settled).select(F.col("part").alias("doc_id"), "size", F.lit(None).cast("long").alias("crc"), "shard"), single.unionByName(loose), shards, total)
+    moved = filled.where("crc is null").groupBy(F.col("doc_id").alias("part")).agg(F.first("shard").alias("shard"))
+    placed = placed.drop("shard").join(moved, "part").select(*row, "shard", "part")
+    placed = staged(placed.unionByName(filled.where("crc is not null").withColumn("part", F.lit(None).cast("long"))), "gathered")
+    if max(_bytes_by_shard(placed, shards)) > SLACK * share:
+        ordered = _running(placed, ["shard"], F.col("size"), ["part", "doc_id"])
+        fits = F.col("before") + F.col("size") <= share
+        ordered = staged(ordered, "ordered")
+        placed = fill(ordered.where(fits).select(*row, "shard"), ordered.where(~fits).select(*row), shards, total)
     return _running(placed, ["shard"], F.lit(1), row).withColumnRenamed("before", "slot")
 
 
