@@ -28,6 +28,8 @@ WINDOW = 32
 LEADS = 8
 #: Text bytes ranked at a time; the ranking needs about a hundred times as much memory.
 RANKED_BYTES = 1 << 19
+#: Bytes on both sides that can decide whether a window becomes a feature.
+AROUND = 4 * WINDOW
 #: Entropy levels; windows below LEAST_LEVEL are mostly one repeated character.
 LEVELS, LEAST_LEVEL = 256, 64
 #: Bits of a filter, features in it and bits that each feature sets.
@@ -59,22 +61,31 @@ def entropy_levels(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return levels
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, int]]:
+    """The texts in pieces of RANKED_BYTES with what lies around: the places in the piece
+    that are its own, its bytes, the texts' offsets in it, and where it begins."""
+    for at in range(0, len(data), RANKED_BYTES):
+        low, high = max(at - AROUND, 0), min(at + RANKED_BYTES + AROUND, len(data))
+        yield slice(at - low, min(at + RANKED_BYTES, len(data)) - low), data[low:high], np.clip(offsets, low, high) - low, low
+
+
 def level_counts(docs: DataFrame, text: str = "text") -> list[int]:
     """How often each entropy level occurs in all texts: one total per level."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS + 1, dtype=np.int64)
         for part in slices(batches, text, RANKED_BYTES):
-            total += np.bincount(entropy_levels(*text_bytes(part[text])) + 1, minlength=LEVELS + 1)
+            for own, data, offsets, _ in _pieces(*text_bytes(part[text])):
+                total += np.bincount(entropy_levels(data, offsets)[own] + 1, minlength=LEVELS + 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(LEVELS)), pa.array(total[1:])], names=["level", "n"])
 
     found = dict(docs.select(text).mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n")).collect())
     return [found.get(k, 0) for k in range(LEVELS)]
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the features: windows that lead at least LEADS of the runs of
-    WINDOW neighbouring windows, the leftmost of equally rare ones; and their texts."""
+def _leading_windows(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Places of the windows that lead at least LEADS of the runs of WINDOW
+    neighbouring windows, the leftmost of equally rare ones."""
     # An empty block at each end, so that the first and last text have as many runs as others.
     blocks = -(-len(data) // WINDOW) + 2
     place = np.arange(blocks * WINDOW, dtype=np.int64)
@@ -88,19 +99,28 @@ def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple
     starts = np.flatnonzero(np.diff(lead, prepend=-1))
     won = np.diff(starts, append=len(lead))
     lead = lead[starts]
-    places = (lead[(won >= LEADS) & (lead >> 40 < LEVELS)] & ((1 << 40) - 1)) - WINDOW
-    return places, np.searchsorted(offsets, places, side="right") - 1
+    return (lead[(won >= LEADS) & (lead >> 40 < LEVELS)] & ((1 << 40) - 1)) - WINDOW
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the features in text order, and the text that each belongs to."""
+    found, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for own, part, part_offsets, low in _pieces(data, offsets):
+        places = _leading_windows(part, part_offsets, ranks)
+        places = places[(places >= own.start) & (places < own.stop)]
+        hashes = np.zeros(len(places), dtype=np.uint64)
+        for words in part[places[:, None] + np.arange(WINDOW)].view("<u8").reshape(-1, WINDOW // 8).T:
+            hashes = mix(hashes ^ words) + words
+        found.append(hashes)
+        owners.append(np.searchsorted(offsets, places + low, side="right") - 1)
+    return np.concatenate(found), np.concatenate(owners)
 
 
 def digests(column: pa.Array, ranks: np.ndarray) -> list[bytes]:
     """The chained filters of each text, end to end; empty for an empty text. A text
     without a feature of its own counts as one feature as a whole."""
     data, offsets = text_bytes(column)
-    places, owners = _features(data, offsets, ranks) if len(data) else (np.zeros(0, dtype=np.int64),) * 2
-    windows = data[places[:, None] + np.arange(WINDOW)].view("<u8") if len(places) else np.zeros((0, WINDOW // 8), dtype="<u8")
-    hashes = np.zeros(len(places), dtype=np.uint64)
-    for part in windows.T:
-        hashes = mix(hashes ^ part) + part
+    hashes, owners = _features(data, offsets, ranks)
     bounds = np.searchsorted(owners, np.arange(len(column) + 1))
     out = []
     for k in range(len(column)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.session import new_work_dir
+from fundlake.sinks.store import remove_own_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+_made: list[list[str]] = []
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete what `staged` writes inside this block when it ends."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            remove_own_path(spark, path)
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """The same rows, written once to the shared folder and read from there, so
     that later steps neither compute them again nor depend on any executor."""
     path = new_work_dir(rows.sparkSession, purpose)
+    if _made:
+        _made[-1].append(path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
