@@ -91,7 +91,7 @@ class RememberedIds(dict):
     is asked when a piece is first seen; up to a fixed number of short runs and pieces
     is remembered."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes], most: int = 1_000_000):
+    def __init__(self, encode_piece: Callable[[str], bytes], most: int = 400_000):
         super().__init__()
         self._encode_piece, self._most = encode_piece, most
 
