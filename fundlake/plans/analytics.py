@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,25 +56,58 @@ def tracking_difference(spark: SparkSession, root: str) -> DataFrame:
                                   metadata_rows(spark, root))
 
 
+def _follow_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From when on which NAV is the best known for a fund-day. A fund's NAVs (no `last`)
+    and quoted days arrive in the order in which they landed and began. Only the newest
+    NAV per date and the days still being quoted are remembered, so memory follows
+    the calendar and not the number of deliveries."""
+    fund = None
+    for batch in batches:
+        found = []
+        for symbol, at, last, date, seq, nav in zip(*(c.to_pylist() for c in batch.columns)):
+            if symbol != fund:
+                fund, dates, newest, quoted, ends = symbol, [], {}, [], {}
+            if last is not None:
+                before = bisect_right(dates, date)
+                if before:
+                    found.append((date, symbol, dates[before - 1], *newest[dates[before - 1]], at))
+                insort(quoted, date)
+                ends[date] = last
+            elif date not in newest or newest[date][0] <= seq:
+                if date not in newest:
+                    insort(dates, date)
+                newest[date] = (seq, nav)
+                # It is the best one for the days from its own date up to the next date with a NAV.
+                after = bisect_right(dates, date)
+                low = bisect_left(quoted, date)
+                high = bisect_left(quoted, dates[after]) if after < len(dates) else len(quoted)
+                quoted[low:high] = still = [d for d in quoted[low:high] if ends[d] >= at]
+                found += [(d, symbol, date, seq, nav, at) for d in still]
+        columns = zip(*found) if found else [()] * 6
+        types = (pa.date32(), pa.string(), pa.date32(), pa.int64(), pa.float64(), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, type=t) for c, t in zip(columns, types)],
+            names=["date", "symbol", "nav_date", "nav_seq", "nav", "since"])
+
+
 def premiums_as_seen(quotes: DataFrame, navs: DataFrame) -> DataFrame:
     """Premium of every quote (ingest_seq, date, symbol, close, landed_at) to the
     latest-dated NAV (date, symbol, ingest_seq, nav, landed_at) that had landed by then.
 
-    Quotes are many, fund-days few: for each fund-day the NAV known at its first quote
-    and the better ones that landed before its last quote are found once, and every
-    quote picks among these."""
-    days = quotes.groupBy("date", "symbol").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
-    version = F.struct(F.col("date").alias("nav_date"), "ingest_seq", "nav", "landed_at").alias("version")
-    landed = F.col("version.landed_at")
-    known = days.join(navs.select("symbol", version), "symbol").where(
-        (F.col("version.nav_date") <= F.col("date")) & (landed <= F.col("last")))
-    known = known.groupBy("date", "symbol").agg(
-        F.max(F.when(landed <= F.col("first"), F.col("version"))).alias("opening"),
-        F.collect_list(F.when(landed > F.col("first"), F.col("version"))).alias("later"))
-    better = F.filter("later", lambda v: F.col("opening").isNull() | (v > F.col("opening")))
-    known = known.select("date", "symbol", F.array_compact(F.concat(F.array("opening"), better)).alias("versions"))
+    Quotes are many, fund-days few: quotes are first reduced to the span of each
+    fund-day. One pass over a fund's NAVs and spans in time order finds the NAVs that a
+    fund-day saw, and every quote picks among these."""
+    at = F.unix_micros("landed_at")
+    spans = quotes.groupBy("symbol", "date").agg(F.min(at).alias("at"), F.max(at).alias("last")).select(
+        "symbol", "at", "last", "date", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("double").alias("nav"))
+    landed = navs.select("symbol", at.alias("at"), F.lit(None).cast("long").alias("last"), "date", F.col("ingest_seq").alias("seq"), "nav")
+    events = spans.union(landed).where("symbol is not null and date is not null and at is not null")
+    # NAVs come before a day that begins at the same moment: its first quote knows them.
+    events = events.repartition("symbol").sortWithinPartitions("symbol", "at", F.col("last").isNotNull(), "seq", "nav")
+    known = events.mapInArrow(_follow_values, "date date, symbol string, nav_date date, nav_seq long, nav double, since long")
+    known = known.groupBy("date", "symbol").agg(F.collect_list(F.struct("nav_date", "nav_seq", "nav", "since")).alias("versions"))
     seen = quotes.join(known, ["date", "symbol"]).withColumn(
-        "seen", F.array_max(F.filter("versions", lambda v: v["landed_at"] <= F.col("landed_at"))))
+        "seen", F.array_max(F.filter("versions", lambda v: v["since"] <= at)))
     return seen.select(
         "ingest_seq", "date", "symbol", "close", F.col("seen.nav_date").alias("nav_date"), F.col("seen.nav").alias("nav"),
         premium_percent(F.col("close"), F.col("seen.nav")).alias("premium_rate"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,26 @@ def test_live_premium_uses_only_what_had_landed(spark):
         (1, d(1), 1.0, 20.0), (2, d(4), 2.0, 0.0), (3, d(4), 4.0, -50.0), (4, d(4), 4.0, -50.0)]
 
 
+def test_live_premium_where_values_and_quotes_land_in_any_order(spark):
+    chance = random.Random(5)
+    start = dt.datetime(2024, 3, 1)
+    moment = lambda: start + dt.timedelta(hours=chance.randrange(300))
+    day = lambda: D(2024, 3, chance.randrange(1, 13))
+    navs = [(day(), chance.choice("AB"), k, 1 + k / 1000, moment()) for k in range(60)]
+    quotes = [(k, day(), chance.choice("ABC"), 1.0, moment()) for k in range(400)] + [(400, D(2024, 3, 9), "A", 1.0, None), (401, None, "A", 1.0, start)]
+    found = premiums_as_seen(
+        spark.createDataFrame(quotes, "ingest_seq long, date date, symbol string, close double, landed_at timestamp"),
+        spark.createDataFrame(navs + [(D(2024, 3, 1), "A", 99, 1.0, None)], "date date, symbol string, ingest_seq long, nav double, landed_at timestamp"))
+    expected = set()
+    for seq, date, symbol, _, landed in quotes[:400]:
+        known = [n for n in navs if n[1] == symbol and n[0] <= date and n[4] <= landed]
+        if known:
+            best = max(known, key=lambda n: (n[0], n[2]))
+            expected.add((seq, best[0], best[3]))
+    assert len(expected) > 100
+    assert {(r["ingest_seq"], r["nav_date"], r["nav"]) for r in found.collect()} == expected
+
+
 def test_live_premium_equals_a_search_of_all_values(spark, sf0001):
     found = live_premium(spark, sf0001).select("ingest_seq", "nav_date", "nav").toPandas()
     quotes = tag_deliveries(read_table(spark, sf0001, "quote_bars")).where("rule is null").select(
