@@ -1,12 +1,12 @@
 """Exports of the stored tables: one Parquet file per symbol, the dimension
 as a single file, and a JSON manifest of the run.
 
-Per-symbol files are written by one distributed job per table:
-``repartition(file_key)`` sends all rows of a fund to one task, which writes
-them in date order into that fund's folder; the part files are then moved to
-``<table>/<file_key>.parquet``, many at a time (a metadata-only rename per fund). A
-fund's stored history is bounded by the calendar span, so no task holds more than
-one fund's few thousand rows per file.
+Per-symbol files are written by one distributed job per table: all rows of a fund go
+to one task, which writes them in date order into that fund's folder; the part files
+are then moved to ``<table>/<file_key>.parquet``, many at a time (a metadata-only rename
+per fund). Making a file costs more than its few thousand rows, so the number of tasks
+follows the number of funds, not the size of the table. On disks, tasks write the files
+themselves: there Hadoop starts several processes per file to set its permissions.
 
 An export with a name can be resumed after a stop: tables that were written are not
 written again, and only files that are still in their scratch folder are moved.
@@ -16,8 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,30 +40,44 @@ def file_key(symbol) -> F.Column:
 #: Files that are moved at a time.
 MOVES = 16
 
+#: Name of the file for rows without a symbol, as Spark names such a partition.
+NO_SYMBOL = "__HIVE_DEFAULT_PARTITION__"
+
+#: Files that one task writes, on average.
+FILES_PER_TASK = 100
+
 
 def _mover(spark: SparkSession, folder: str):
     """A function that moves one file and replaces the target; it raises when it fails."""
     jvm = spark.sparkContext._jvm
-    _, fs = hadoop_path(spark, folder)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+    path, fs = hadoop_path(spark, folder)
+    fs.mkdirs(path)
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
     replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    return lambda source, name: files.rename(source, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet"), replace)
+    file_at = jvm.org.apache.hadoop.fs.Path
+
+    def move(source: str, name: str) -> None:
+        start, end = file_at(source), file_at(f"{folder}/{name}.parquet")
+        # The plain rename is far cheaper on local disks, but some stores refuse it where the target exists.
+        if not fs.rename(start, end):
+            files.rename(start, end, replace)
 
+    return move
 
-def _part_files(spark: SparkSession, pattern: str) -> list:
+
+def _part_files(spark: SparkSession, pattern: str) -> list[str]:
     path, fs = hadoop_path(spark, pattern)
-    return [status.getPath() for status in fs.globStatus(path) or []]
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
 
 
 def _move_parts(spark: SparkSession, written: str, target: str) -> None:
     """Move ``written/file_key=K/part-*.parquet`` to ``target/K.parquet``. A file that
     has been moved is gone from ``written``, so a repeated call moves the rest."""
-    move, decode = _mover(spark, target), spark.sparkContext._jvm.java.net.URLDecoder.decode
+    move = _mover(spark, target)
 
-    def move_one(path) -> None:
-        move(path, decode(path.getParent().getName().split("=", 1)[1], "UTF-8"))
+    def move_one(path: str) -> None:
+        move(path, unquote(path.split("/")[-2].split("=", 1)[1]))
 
     with ThreadPoolExecutor(MOVES) as threads:
         list(threads.map(move_one, _part_files(spark, f"{written}/file_key=*/part-*.parquet")))
@@ -72,6 +90,34 @@ def _drop_empty_scratch(spark: SparkSession, out_dir: str) -> None:
         fs.delete(path, False)
 
 
+def _write_files(by_fund: DataFrame, folder: str) -> None:
+    """Write ``folder/file_key=K/part-0.parquet`` for every K, on a disk that all tasks share.
+    The rows of a K must follow one another."""
+
+    def write(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+
+        def pieces():
+            for batch in batches:
+                runs, start = pc.run_end_encode(batch["file_key"]), 0
+                for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                    yield key, batch.slice(start, end - start)
+                    start = end
+
+        for key, parts in groupby(pieces(), itemgetter(0)):
+            rows = pa.Table.from_batches([part for _, part in parts])
+            place = f"{folder}/file_key={NO_SYMBOL if key is None else quote(key, safe='')}"
+            os.makedirs(place, exist_ok=True)
+            unfinished = f"{place}/{uuid.uuid4().hex}"  # a repeated task may still be running elsewhere
+            pq.write_table(rows.drop_columns("file_key"), unfinished)
+            os.replace(unfinished, f"{place}/part-0.parquet")
+            yield pa.RecordBatch.from_pydict({"written": [rows.num_rows]})
+
+    by_fund.mapInArrow(write, "written long").agg(F.sum("written")).first()
+
+
 def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, name: str | None = None) -> DataFrame:
     """Write one table as one file per symbol; returns (table_name, file_key,
     record_count) read back from the written files. With a ``name``, an export of that
@@ -81,8 +127,15 @@ def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, n
     resumed = path_exists(spark, f"{written}/_SUCCESS")
     if not resumed:
         keyed = df.withColumn("file_key", file_key(F.col("symbol")))
-        (keyed.repartition("file_key").sortWithinPartitions("file_key", "date")
-         .write.mode("overwrite").partitionBy("file_key").parquet(written))
+        tasks = keyed.agg(F.count_distinct("file_key")).first()[0] // FILES_PER_TASK + 1
+        by_fund = keyed.repartition(tasks, "file_key").sortWithinPartitions("file_key", "date")
+        path, fs = hadoop_path(spark, written)
+        if fs.getUri().getScheme() == "file":
+            _write_files(by_fund, path.toUri().getPath())
+            write_text(spark, f"{written}/_SUCCESS", "")
+        else:
+            (by_fund.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("file_key").parquet(written))
     _move_parts(spark, written, target)
     if not name:  # a named one stays, as the sign that this table is finished
         remove_own_path(spark, written)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ def test_second_export_to_a_folder_replaces_files(spark):
         assert [(r["file_key"], r["record_count"]) for r in counts] == [("510000_SH", days)]
 
 
+def test_export_writes_whole_files_of_many_funds_and_nothing_else(spark, monkeypatch):
+    monkeypatch.setattr(export, "FILES_PER_TASK", 2)
+    days = [dt.date(2024, 3, 4 + d) for d in (2, 0, 1)]
+    out, symbols = new_work_dir(spark, "safety"), [*(f"51000{k}.SH" for k in range(7)), "51+000:SH"]
+    counts = export.export_table(spark, nav_rows(spark, [(d, s, 1.0, 1.0) for d in days for s in symbols]), "etf_nav", out)
+    keys = sorted(s.replace(".", "_").replace(":", "_") for s in symbols)
+    assert sorted((r["file_key"], r["record_count"]) for r in counts.collect()) == [(k, 3) for k in keys]
+    folder = out.removeprefix("file:") + "/etf_nav"
+    assert sorted(os.listdir(folder)) == [f"{k}.parquet" for k in keys]
+    assert [r["date"] for r in spark.read.parquet(f"{folder}/510003_SH.parquet").collect()] == sorted(days)
+
+
 def test_text_beside_the_vendor_code_does_not_lose_the_bars(spark):
     bodies = ['{"data": {"note": "x", "sh510000": {"day": [["2024-03-04", "1", "2"]]}}}', '{"data": {"sh510000": {"day": [["a"]]}}', '{"data": []}']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(bar_entry(F.col("body"), F.lit("sh510000"))["day"].alias("day"))
