@@ -26,7 +26,7 @@ from fundlake.plans.reference import fund_metadata
 from fundlake.plans.responses import known_responses
 from fundlake.plans.turnover import turnover_history
 from fundlake.schemas import BAR_RULES
-from fundlake.sinks.store import TableStore, path_exists, remove_own_path, symbol_bucket
+from fundlake.sinks.store import TableStore, hadoop_path, remove_own_path, symbol_bucket
 from fundlake.sources import payloads as P
 from fundlake.sources.tables import read_table
 
@@ -306,15 +306,12 @@ def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, s
     log does not call finished, then mark these funds finished. Returns a row for each:
     whether it had any history, its number of rows and the days they span.
 
-    A fund's staged rows have a folder of their own, which a repeated run replaces, so
-    a run that stopped before the marks leaves nothing twice."""
+    Each run stages its funds in a folder of its own. Of a fund that was staged before, as
+    by a run that stopped before the marks, only the latest rows are read."""
     run = f"{store.root}/_turnover_fetch/{uuid.uuid4().hex}"
-    folder = f"{store.root}/_turnover_history"
     todo = store.stage(_pending(funds.select("code").distinct(), store, "turnover_fetch"), f"{run}/todo")
     history = turnover_history(bars).withColumn("code", F.substring_index("symbol", ".", 1))
-    history = history.join(todo, "code", "left_semi")
-    (history.repartition("code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("code").parquet(folder))
+    history.join(todo, "code", "left_semi").write.parquet(f"{store.root}/_turnover_history/staged={time.time_ns()}")
     per_fund = staged_turnover(store).groupBy("code").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     report = store.stage(todo.join(per_fund, "code", "left").select(
@@ -327,11 +324,19 @@ def fetch_turnover_job(spark: SparkSession, bars: DataFrame, funds: DataFrame, s
 def staged_turnover(store: TableStore) -> DataFrame:
     """The turnover history that the fetch stage has staged, of all funds so far; a file
     that cannot be read fails the job."""
-    folder = f"{store.root}/_turnover_history"
-    schema = "date date, symbol string, amount double, code string"
-    if not path_exists(store.spark, folder):
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(folder)
+    folder, schema = f"{store.root}/_turnover_history", "date date, symbol string, amount double, code string"
+    read = lambda columns, folders: store.spark.read.schema(columns).option("basePath", folder).parquet(*folders)
+    runs = store.finished_folders("_turnover_history")
+    rows = read(f"{schema}, staged long", runs) if runs else store.spark.createDataFrame([], f"{schema}, staged long")
+    by_fund = f"{folder}/code=*"  # stores of earlier versions have a folder for each fund
+    base, fs = hadoop_path(store.spark, by_fund)
+    earlier = bool(fs.globStatus(base))
+    if earlier:
+        rows = rows.unionByName(read(schema, [by_fund]).withColumn("staged", F.lit(0).cast("long")))
+    if len(runs) + earlier > 1:
+        latest = rows.groupBy("code").agg(F.max("staged").alias("staged"))
+        rows = rows.join(latest, ["code", "staged"], "left_semi")
+    return rows.select("date", "symbol", "amount", "code")
 
 
 def turnover_backfill_job(spark: SparkSession, turnover_bars: DataFrame, store: TableStore) -> JobResult:

@@ -12,16 +12,14 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.sinks.store import TableStore, hadoop_path, path_exists
+from fundlake.sinks.store import TableStore
 from fundlake.sources import payloads as P
 
 _READING = threading.Lock()
 
 
 def _finished_folders(store: TableStore) -> list[str]:
-    base, fs = hadoop_path(store.spark, f"{store.root}/_responses")
-    found = [str(s.getPath()) for s in fs.listStatus(base)] if fs.exists(base) else []
-    return sorted(f for f in found if path_exists(store.spark, f"{f}/_SUCCESS"))
+    return store.finished_folders("_responses")
 
 
 def known_responses(store: TableStore, payloads: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.plans.backfill import fetch_turnover_job
+from fundlake.plans.backfill import fetch_turnover_job, staged_turnover
 from fundlake.schemas import STORED_SCHEMAS
 from fundlake.session import new_work_dir
 from fundlake.sinks import export
@@ -98,3 +99,17 @@ def test_fetched_funds_are_staged_once_and_then_finished(spark):
         ("159000", "empty", 0, None, None), ("510000", "ok", 2, dt.date(2024, 3, 4), dt.date(2024, 3, 5))]
     assert fetch_turnover_job(spark, bars, funds, store).count() == 0
     assert spark.read.parquet(f"{store.root}/_turnover_history").count() == 2
+
+
+def test_staged_turnover_has_few_files_and_the_latest_rows_of_a_fund(spark):
+    store, schema = TableStore(spark, new_work_dir(spark, "fetch")), "ingest_seq long, code string, datetime string, amount double"
+    bars = spark.createDataFrame([(k, f"5100{k}", "2024-03-04 15:00", 5.0) for k in range(10, 60)], schema).coalesce(1)
+    fetch_turnover_job(spark, bars, bars.select("code"), store)
+    assert len(glob.glob(f"{store.root.removeprefix('file:')}/_turnover_history/**/*.parquet", recursive=True)) < 50
+
+    again = TableStore(spark, new_work_dir(spark, "fetch"))
+    old = spark.createDataFrame([(dt.date(2024, 3, 1), s, 1.0, s[:6]) for s in ("510010.SH", "159000.SZ")], "date date, symbol string, amount double, code string")
+    old.write.partitionBy("code").parquet(f"{again.root}/_turnover_history")  # as earlier versions staged it
+    for amount in (2.0, 3.0):  # the marks are missing, as after a stop
+        again.stage(old.where("code = '510010'").withColumn("amount", F.lit(amount)), f"{again.root}/_turnover_history/staged={amount:.0f}")
+    assert sorted((r["code"], r["amount"]) for r in staged_turnover(again).collect()) == [("159000", 1.0), ("510010", 3.0)]
