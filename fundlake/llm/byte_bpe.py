@@ -96,7 +96,8 @@ class RememberedIds(dict):
         self._encode_piece, self._most = encode_piece, most
 
     def __missing__(self, run: str) -> bytes:
-        pieces = _PIECES(run)
+        # Letters, with or without a space before them, are one piece: no need for the slower pattern.
+        pieces = [run] if run.removeprefix(" ").isalpha() else _PIECES(run)
         ids = self._encode_piece(run) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
         if len(self) < self._most and len(run) < 50:
             self[run] = ids

@@ -40,6 +40,7 @@ SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("tok
 #: order, as the characters from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _WRITTEN_AS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_WRITTEN_AS_SPACE = chr(_WRITTEN_AS[ord(" ")])
 
 
 @lru_cache(maxsize=2)
@@ -50,7 +51,11 @@ def _remembered_ids(definition: str) -> RememberedIds:
     merged = Tokenizer.from_str(definition).model.tokenize
 
     def encode(piece: str) -> bytes:
-        return array("i", [token.id for token in merged(piece.encode().decode("latin-1").translate(_WRITTEN_AS))]).tobytes()
+        if piece.isascii() and piece.isprintable():  # most pieces; only the space is written differently
+            written = piece.replace(" ", _WRITTEN_AS_SPACE)
+        else:
+            written = piece.encode().decode("latin-1").translate(_WRITTEN_AS)
+        return array("i", [token.id for token in merged(written)]).tobytes()
 
     return RememberedIds(encode)
 
