@@ -6,7 +6,8 @@ to one task, which writes them in date order into that fund's folder; the part f
 are then moved to ``<table>/<file_key>.parquet``, many at a time (a metadata-only rename
 per fund). Making a file costs more than its few thousand rows, so the number of tasks
 follows the number of funds, not the size of the table. On disks, tasks write the files
-themselves: there Hadoop starts several processes per file to set its permissions.
+themselves: there Hadoop starts several processes per file to set its permissions. Files on
+disks are also listed, moved and counted without Hadoop, which takes milliseconds for each.
 
 An export with a name can be resumed after a stop: tables that were written are not
 written again, and only files that are still in their scratch folder are moved.
@@ -19,6 +20,7 @@ import json
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from glob import escape, glob
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
@@ -47,6 +49,12 @@ NO_SYMBOL = "__HIVE_DEFAULT_PARTITION__"
 FILES_PER_TASK = 100
 
 
+def _on_disk(spark: SparkSession, folder: str) -> str | None:
+    """Where the folder lies on a disk that all tasks share; None if it is in another store."""
+    path, fs = hadoop_path(spark, folder)
+    return path.toUri().getPath() if fs.getUri().getScheme() == "file" else None
+
+
 def _mover(spark: SparkSession, folder: str):
     """A function that moves one file and replaces the target; it raises when it fails."""
     jvm = spark.sparkContext._jvm
@@ -56,8 +64,12 @@ def _mover(spark: SparkSession, folder: str):
     replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
     replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
     file_at = jvm.org.apache.hadoop.fs.Path
+    disk = _on_disk(spark, folder)
 
     def move(source: str, name: str) -> None:
+        if disk and source.startswith("/") and "/" not in name:  # a path on disk, not an address that Hadoop listed
+            os.replace(source, f"{disk}/{name}.parquet")
+            return
         start, end = file_at(source), file_at(f"{folder}/{name}.parquet")
         # The plain rename is far cheaper on local disks, but some stores refuse it where the target exists.
         if not fs.rename(start, end):
@@ -75,12 +87,13 @@ def _move_parts(spark: SparkSession, written: str, target: str) -> None:
     """Move ``written/file_key=K/part-*.parquet`` to ``target/K.parquet``. A file that
     has been moved is gone from ``written``, so a repeated call moves the rest."""
     move = _mover(spark, target)
+    disk, parts = _on_disk(spark, written), "file_key=*/part-*.parquet"
 
     def move_one(path: str) -> None:
         move(path, unquote(path.split("/")[-2].split("=", 1)[1]))
 
     with ThreadPoolExecutor(MOVES) as threads:
-        list(threads.map(move_one, _part_files(spark, f"{written}/file_key=*/part-*.parquet")))
+        list(threads.map(move_one, glob(f"{escape(disk)}/{parts}") if disk else _part_files(spark, f"{written}/{parts}")))
 
 
 def _drop_empty_scratch(spark: SparkSession, out_dir: str) -> None:
@@ -129,9 +142,8 @@ def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, n
         keyed = df.withColumn("file_key", file_key(F.col("symbol")))
         tasks = keyed.agg(F.count_distinct("file_key")).first()[0] // FILES_PER_TASK + 1
         by_fund = keyed.repartition(tasks, "file_key").sortWithinPartitions("file_key", "date")
-        path, fs = hadoop_path(spark, written)
-        if fs.getUri().getScheme() == "file":
-            _write_files(by_fund, path.toUri().getPath())
+        if disk := _on_disk(spark, written):
+            _write_files(by_fund, disk)
             write_text(spark, f"{written}/_SUCCESS", "")
         else:
             (by_fund.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -142,6 +154,23 @@ def export_table(spark: SparkSession, df: DataFrame, table: str, out_dir: str, n
     return exported_files(spark, table, target)
 
 
+def _rows_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_key, record_count) from the footers of the files in a folder on a disk that all
+    tasks share. As for Spark's readers, names that start with '_' or '.' are hidden."""
+    keys = [name.removesuffix(".parquet") for name in os.listdir(folder) if name.endswith(".parquet") and name[0] not in "_."]
+
+    def count(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            rows = [pq.read_metadata(f"{folder}/{key}.parquet").num_rows for key in batch["file_key"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["file_key"], pa.array(rows, pa.int64())], names=["file_key", "record_count"])
+
+    names = spark.createDataFrame([(key,) for key in keys], "file_key string")
+    return names.mapInArrow(count, "file_key string, record_count bigint").where("record_count > 0")
+
+
 def exported_files(spark: SparkSession, table: str, target: str) -> DataFrame:
     """Row count per exported file of a table folder."""
     schema = STORED_SCHEMAS[table]
@@ -149,6 +178,8 @@ def exported_files(spark: SparkSession, table: str, target: str) -> DataFrame:
     if not fs.exists(src) or not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
             f"{target}/*.parquet")):
         return spark.createDataFrame([], "table_name string, file_key string, record_count bigint")
+    if disk := _on_disk(spark, target):
+        return _rows_in_files(spark, disk).select(F.lit(table).alias("table_name"), "file_key", "record_count")
     files = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(target).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)\.parquet$", 1).alias("file_key"))
     return files.groupBy("file_key").agg(F.count(F.lit(1)).alias("record_count")).select(

@@ -61,6 +61,15 @@ def test_export_writes_whole_files_of_many_funds_and_nothing_else(spark, monkeyp
     assert [r["date"] for r in spark.read.parquet(f"{folder}/510003_SH.parquet").collect()] == sorted(days)
 
 
+def test_export_on_a_disk_needs_no_hadoop_call_for_each_file(spark, monkeypatch):
+    monkeypatch.setattr(export, "_part_files", None)
+    out, day = new_work_dir(spark, "safety"), dt.date(2024, 3, 4)
+    rows = nav_rows(spark, [(day, f"51000{k}.SH", 2.0, 1.0) for k in range(3)])
+    counts = export.export_table(spark, rows, "etf_nav", out).collect()
+    assert sorted((r["file_key"], r["record_count"]) for r in counts) == [(f"51000{k}_SH", 1) for k in range(3)]
+    assert [r["nav"] for r in spark.read.parquet(f"{out}/etf_nav").collect()] == [2.0] * 3
+
+
 def test_text_beside_the_vendor_code_does_not_lose_the_bars(spark):
     bodies = ['{"data": {"note": "x", "sh510000": {"day": [["2024-03-04", "1", "2"]]}}}', '{"data": {"sh510000": {"day": [["a"]]}}', '{"data": []}']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(bar_entry(F.col("body"), F.lit("sh510000"))["day"].alias("day"))
